@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import feed, targets
+from tidemark.plans import feed, groups, jobstate, paykeys, slipmarts, slips, targets
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,4 +49,32 @@ JOBS: dict[str, Job] = {
     "upsert_batch": targets.upsert_batch,
     "partition_replace": targets.partition_replace,
     "table_ensure": targets.table_ensure,
+    # account-to-group feed
+    "sync_without_op": groups.sync_without_op,
+    "group_current_members": groups.group_current_members,
+    "group_feed_validation": groups.group_feed_validation,
+    # job state
+    "patch_job_state": jobstate.patch_job_state,
+    "job_status_check": jobstate.job_status_check,
+    # payment slips
+    "slip_issue": slips.slip_issue,
+    "issued_slips_current": slips.issued_slips_current,
+    "daily_consolidation": slipmarts.daily_consolidation,
+    "month_recompute": slipmarts.month_recompute,
+    "split_packed_id": slips.split_packed_id,
+    "slip_id_audit": slips.slip_id_audit,
+    "qr_coverage_daily": slips.qr_coverage_daily,
+    "unmatched_qr": slips.unmatched_qr,
+    "slip_batch_impact": slips.slip_batch_impact,
+    "issued_without_pending": slips.issued_without_pending,
+    "branch_daily_totals": slips.branch_daily_totals,
+    "approx_amount_quantiles": slips.approx_amount_quantiles,
+    "approx_distinct_accounts_daily": slips.approx_distinct_accounts_daily,
+    "slips_with_payment_key": slips.slips_with_payment_key,
+    # payment keys
+    "month_end_active": paykeys.month_end_active,
+    "month_end_active_by_holder": paykeys.month_end_active_by_holder,
+    "payment_keys_current": paykeys.payment_keys_current,
+    "key_status_changes": paykeys.key_status_changes,
+    "new_keys_monthly": paykeys.new_keys_monthly,
 }

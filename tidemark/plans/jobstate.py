@@ -64,3 +64,54 @@ def patch_job(spark: SparkSession, table: str, job_name: str, **fields: object)
     rows = updated.select("job_name", "stat", "checkpoint").collect()
     updated = spark.createDataFrame(rows, JOB_STATE_SCHEMA)
     catalog.replace_partitions(spark, table, ["job_name"], updated, [(job_name,)])
+
+
+def job_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's stored status and checkpoint, flagging jobs left running or stored twice."""
+    from tidemark.sources.readers import read_table
+
+    state = read_table(spark, data_dir, "job_state")
+    counts = state.groupBy("job_name").agg(F.count(F.lit(1)).alias("stored_rows"))
+    return current_job_rows(state).join(counts, "job_name").select(
+        "job_name",
+        "stat",
+        "checkpoint",
+        F.coalesce(F.col("stat") == RUNNING, F.lit(False)).alias("running"),
+        "stored_rows",
+    )
+
+
+def fold_job_log(state: DataFrame, log: DataFrame) -> DataFrame:
+    """Apply the latest requested patch of each job and field to the job-state rows.
+
+    Per job and field the winning patch is the latest (``logged_at``, then
+    ``log_id``); a ``STAT`` value that is not an integer sets NULL.  Fields without
+    a patch keep the stored value; jobs only in the log are inserted.
+    """
+    field = F.upper(F.col("field"))
+    winners = latest_rows(
+        log.withColumn("field", field),
+        ["job_name", "field"],
+        newest_first("logged_at", "log_id"),
+        ["job_name", "field", "value"],
+    )
+    patches = winners.groupBy("job_name").agg(
+        F.max(F.when(F.col("field") == "STAT", F.col("value").try_cast("int"))).alias("stat"),
+        F.max((F.col("field") == "STAT").cast("int")).cast("boolean").alias("stat__set"),
+        F.max(F.when(F.col("field") == "CHECKPOINT", F.col("value"))).alias("checkpoint"),
+        F.max((F.col("field") == "CHECKPOINT").cast("int")).cast("boolean").alias("checkpoint__set"),
+    )
+    return patch_by_key(current_job_rows(state), patches, ["job_name"], ["stat", "checkpoint"])
+
+
+def patch_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the patch log into the job-state table and write it back, one row per job."""
+    from tidemark.session import work_database
+    from tidemark.sources.readers import read_table
+
+    folded = fold_job_log(read_table(spark, data_dir, "job_state"), read_table(spark, data_dir, "job_log"))
+    db = work_database(spark)
+    table = f"{db}.job_state"
+    ensure_job_table(spark, table)
+    catalog.write_partitions(folded.select("job_name", "stat", "checkpoint"), table, "overwrite")
+    return spark.table(table).select("job_name", "stat", "checkpoint")
