@@ -10,6 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import feed, groups, jobstate, paykeys, slipmarts, slips, targets
+from tidemark.streaming import slips as slip_streams
+from tidemark.streaming import sync as sync_streams
+from tidemark.streaming import windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -77,4 +80,10 @@ JOBS: dict[str, Job] = {
     "payment_keys_current": paykeys.payment_keys_current,
     "key_status_changes": paykeys.key_status_changes,
     "new_keys_monthly": paykeys.new_keys_monthly,
+    # streams
+    "sync_stream": sync_streams.sync_stream,
+    "group_sync_stream": sync_streams.group_sync_stream,
+    "daily_consolidation_stream": slip_streams.daily_consolidation_stream,
+    "slip_issue_stream": slip_streams.slip_issue_stream,
+    "change_rate_windows": windows.change_rate_windows,
 }

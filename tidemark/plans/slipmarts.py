@@ -21,16 +21,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import month_start
-from tidemark.functions.keys import latest_rows
 from tidemark.plans import jobstate
 from tidemark.plans.slips import KEY, day_totals, slip_order
-from tidemark.session import unique_name, work_database
+from tidemark.plans.current import upsert_current
+from tidemark.session import work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import ISSUED_SLIPS
-from pyspark.sql.types import StructType
 
 DAILY_SCHEMA = StructType.fromDDL(
     "product INT, slips BIGINT, total_amount DECIMAL(25,2), registered DATE"
@@ -67,28 +67,15 @@ def refresh(spark: SparkSession, marts: SlipMarts, increment: DataFrame) -> list
 
     Returns the registration days rewritten.
     """
-    incoming = latest_rows(increment.select(*ISSUED_SLIPS.fieldNames()), KEY, slip_order())
-    stored = spark.table(marts.current)
-    previous = stored.join(incoming.select(*KEY), KEY, "left_semi")
-    merged = latest_rows(previous.unionByName(incoming), KEY, slip_order())
-
-    days = [
-        r[0]
-        for r in previous.select("registered").union(merged.select("registered")).distinct().collect()
-    ]
+    days = upsert_current(
+        spark, marts.current, KEY, slip_order(), "registered",
+        increment.select(*ISSUED_SLIPS.fieldNames()),
+    )
     if not days:
         return []
-    in_days = F.col("registered").isin(days)
-    kept = stored.where(in_days).join(incoming.select(*KEY), KEY, "left_anti")
-    stage = f"{marts.current}__{unique_name('stage')}"
-    catalog.ensure_table(spark, stage, ISSUED_SLIPS, ["registered"])
-    catalog.write_partitions(kept.unionByName(merged.select(*kept.columns)), stage, "append")
-    catalog.replace_partitions(spark, marts.current, ["registered"], stage, [(d,) for d in days])
-    catalog.drop_table(spark, stage)
-
     current = spark.table(marts.current)
     if marts.daily:
-        daily = day_totals(current.where(in_days), "registered", "product")
+        daily = day_totals(current.where(F.col("registered").isin(days)), "registered", "product")
         catalog.replace_partitions(spark, marts.daily, ["registered"], daily, [(d,) for d in days])
     if marts.monthly:
         months = sorted({d.replace(day=1) for d in days})

@@ -62,27 +62,6 @@ def ensure_target(spark: SparkSession, job: SyncJob) -> None:
     catalog.ensure_table(spark, job.commit_log, COMMIT_LOG_SCHEMA)
 
 
-def _in_partitions(partitions: Sequence[str], touched: Sequence[tuple]) -> Column:
-    """Predicate on partition columns selecting the touched partitions.
-
-    Literal values let Catalyst prune the target scan to those partitions.
-    """
-    if len(partitions) == 1:
-        p = partitions[0]
-        values = [t[0] for t in touched if t[0] is not None]
-        cond = F.col(p).isin(values) if values else F.lit(False)
-        if any(t[0] is None for t in touched):
-            cond = cond | F.col(p).isNull()
-        return cond
-    cond = F.lit(False)
-    for t in touched:
-        one = F.lit(True)
-        for p, v in zip(partitions, t):
-            one = one & F.col(p).eqNullSafe(F.lit(v))
-        cond = cond | one
-    return cond
-
-
 def _touched(
     spark: SparkSession, job: SyncJob, ups: DataFrame, dels: DataFrame | None
 ) -> list[tuple]:
@@ -173,7 +152,7 @@ def run_sync(
         dels = dels.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = _touched(spark, job, ups, dels)
-        stored = spark.table(job.target.name).where(_in_partitions(job.target.partitions, touched))
+        stored = spark.table(job.target.name).where(catalog.in_partitions(job.target.partitions, touched))
         merged = merge(ups, dels, stored, job.target.keys, job.target.partitions, job.options)
         if stored.isEmpty() and not stage_only:
             # No stored row is at stake: a crash mid-write is repaired by replaying

@@ -84,6 +84,27 @@ def partition_filter(partitions: Sequence[str], values: dict[str, object]) -> Co
     return cond
 
 
+def in_partitions(partitions: Sequence[str], values: Sequence[Sequence[object]]) -> Column:
+    """Predicate selecting the listed partitions (tuples in ``partitions`` order).
+
+    Literal values let Catalyst prune the scan to those partitions; NULL matches NULL.
+    """
+    if len(partitions) == 1:
+        p = partitions[0]
+        present = [v[0] for v in values if v[0] is not None]
+        cond = F.col(p).isin(present) if present else F.lit(False)
+        if any(v[0] is None for v in values):
+            cond = cond | F.col(p).isNull()
+        return cond
+    cond = F.lit(False)
+    for v in values:
+        one = F.lit(True)
+        for p, x in zip(partitions, v):
+            one = one & F.col(p).eqNullSafe(F.lit(x))
+        cond = cond | one
+    return cond
+
+
 def partition_scan(spark: SparkSession, name: str, partitions: Sequence[str], values: dict) -> DataFrame:
     """Rows of one partition (or of all partitions matching a partial spec)."""
     return spark.table(name).where(partition_filter(partitions, values))
