@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions.keys import latest_rows, newest_first
 from tidemark.operators.merge import patch_by_key
 from tidemark.sources import catalog
+from tidemark.sources.schemas import INT, STRING, schema
 
 STOPPED = 0  # job finished normally
 RUNNING = 1  # job in progress, or left so by a crash
 FAILED = 2  # job stopped by an error (recorded before the error is re-raised)
 
-JOB_STATE_SCHEMA = StructType.fromDDL("job_name STRING, stat INT, checkpoint STRING")
+JOB_STATE_SCHEMA = schema(("job_name", STRING), ("stat", INT), ("checkpoint", STRING))
 
 
 def current_job_rows(state: DataFrame) -> DataFrame:

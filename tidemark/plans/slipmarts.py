@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import month_start
 from tidemark.plans import jobstate
@@ -31,11 +30,10 @@ from tidemark.session import work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import ISSUED_SLIPS
+from tidemark.sources.schemas import DATE, DecimalType, INT, LONG, schema
 
-DAILY_SCHEMA = StructType.fromDDL(
-    "product INT, slips BIGINT, total_amount DECIMAL(25,2), registered DATE"
-)
-MONTHLY_SCHEMA = StructType.fromDDL("slips BIGINT, total_amount DECIMAL(25,2), month DATE")
+DAILY_SCHEMA = schema(("product", INT), ("slips", LONG), ("total_amount", DecimalType(25, 2)), ("registered", DATE))
+MONTHLY_SCHEMA = schema(("slips", LONG), ("total_amount", DecimalType(25, 2)), ("month", DATE))
 MONTHLY_JOB = "monthly_slip_totals"
 
 

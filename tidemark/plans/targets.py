@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions.keys import blank_as_null, keys_match
 from tidemark.operators import changes as ch
@@ -23,21 +22,25 @@ from tidemark.session import work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_table
 from tidemark.specs import SyncOptions, TableSpec
+from tidemark.sources.schemas import LONG, STRING, schema
 
-TARGET_SCHEMA = StructType.fromDDL(
-    "change_id BIGINT, key_1 STRING, key_2 STRING, status STRING, source_batch STRING, created STRING"
-)
+TARGET_SCHEMA = schema(("change_id", LONG), ("key_1", STRING), ("key_2", STRING), ("status", STRING), ("source_batch", STRING), ("created", STRING))
 TARGET_COLUMNS = ["change_id", "key_1", "key_2", "status", "created", "source_batch"]
 TARGET_KEYS = ("key_1", "key_2")
 TARGET_PARTITIONS = ("created",)
-MAPPING = {
-    "change_id": "change_id",
-    "key_1": "key_1",
-    "key_2": "key_2",
-    "status": "status",
-    "created": blank_as_null("created"),
-    "source_batch": "batch",
-}
+
+
+def target_mapping() -> dict:
+    """Feed columns to target columns; empty ``created`` is stored as NULL."""
+    return {
+        "change_id": "change_id",
+        "key_1": "key_1",
+        "key_2": "key_2",
+        "status": "status",
+        "created": blank_as_null("created"),
+        "source_batch": "batch",
+    }
+
 
 APPLY = SyncOptions(deletes="apply")
 IGNORE = SyncOptions(deletes="ignore")
@@ -56,7 +59,7 @@ FINAL_BATCH = "2024-06-30"
 def _job(db: str, options: SyncOptions, name: str = "slip_status") -> SyncJob:
     return SyncJob(
         feed=FEED,
-        mapping=MAPPING,
+        mapping=target_mapping(),
         target=TableSpec(f"{db}.{name}", TARGET_KEYS, TARGET_PARTITIONS),
         schema=TARGET_SCHEMA,
         options=options,
@@ -116,7 +119,7 @@ def sync_table_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_as_of(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_BATCH) -> DataFrame:
     """The delete-honouring target as it stood after batch ``as_of``."""
     feed = ch.pending(change_feed(spark, data_dir), FEED, None, as_of)
-    return sync_changes(feed, FEED, MAPPING, TARGET_KEYS, TARGET_PARTITIONS, APPLY).select(
+    return sync_changes(feed, FEED, target_mapping(), TARGET_KEYS, TARGET_PARTITIONS, APPLY).select(
         *TARGET_COLUMNS
     )
 
@@ -149,7 +152,7 @@ def state_diff(
 def current_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delete-honouring target computed from the whole feed, without storing it."""
     return sync_changes(
-        change_feed(spark, data_dir), FEED, MAPPING, TARGET_KEYS, TARGET_PARTITIONS, APPLY
+        change_feed(spark, data_dir), FEED, target_mapping(), TARGET_KEYS, TARGET_PARTITIONS, APPLY
     ).select(*TARGET_COLUMNS)
 
 
@@ -177,7 +180,7 @@ def _one_batch_step(spark: SparkSession, data_dir: str, step: str) -> DataFrame:
     job, _ = stored_sync(spark, data_dir, APPLY, until=SNAPSHOT_BATCH)
     feed = change_feed(spark, data_dir)
     batch_rows = ch.with_change(feed.where(F.col("batch") == F.lit(STEP_BATCH)), FEED)
-    ups, dels = change_set(batch_rows, FEED, MAPPING, APPLY)
+    ups, dels = change_set(batch_rows, FEED, target_mapping(), APPLY)
     if step == "deletes":
         changed = dels
         ups = None
@@ -260,7 +263,7 @@ def sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     then a running sum of +1/-1 events, computed without replaying the feed per batch.
     """
     feed = change_feed(spark, data_dir)
-    ups, dels = change_set(feed, FEED, MAPPING, APPLY)
+    ups, dels = change_set(feed, FEED, target_mapping(), APPLY)
     group = ["key_1", "key_2", "created"]
     ups = ups.withColumn("_b", F.col(f"{APPLIED}.batch"))
     by_group = Window.partitionBy(*group).orderBy("_b")

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions.keys import newest_first
 from tidemark.plans import slipmarts
@@ -24,6 +23,7 @@ from tidemark.session import unique_name, work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_stream
 from tidemark.streaming.runner import checkpoint_location, run_available
+from tidemark.sources.schemas import BOOLEAN, DATE, INT, LONG, STRING, schema
 
 
 def daily_consolidation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +39,9 @@ def daily_consolidation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(marts.daily).select("registered", "product", "slips", "total_amount")
 
 
-PENDING_STATE = StructType.fromDDL(
-    "bank INT, product INT, packed_account BIGINT, slip_number BIGINT, seq_no INT, registered DATE, "
-    "_day DATE"
-)
-QR_STATE = StructType.fromDDL(
-    "bank INT, product INT, packed_account BIGINT, slip_number BIGINT, seq_no INT, issued DATE, "
-    "qr_code STRING, batch DATE"
-)
-REGISTER = StructType.fromDDL(
-    "slip_id STRING, bank INT, product INT, packed_account BIGINT, slip_number BIGINT, seq_no INT, "
-    "issued DATE, qr_code STRING, has_qr BOOLEAN, registered DATE"
-)
+PENDING_STATE = schema(("bank", INT), ("product", INT), ("packed_account", LONG), ("slip_number", LONG), ("seq_no", INT), ("registered", DATE), ("_day", DATE))
+QR_STATE = schema(("bank", INT), ("product", INT), ("packed_account", LONG), ("slip_number", LONG), ("seq_no", INT), ("issued", DATE), ("qr_code", STRING), ("batch", DATE))
+REGISTER = schema(("slip_id", STRING), ("bank", INT), ("product", INT), ("packed_account", LONG), ("slip_number", LONG), ("seq_no", INT), ("issued", DATE), ("qr_code", STRING), ("has_qr", BOOLEAN), ("registered", DATE))
 REGISTER_COLUMNS = [
     "slip_id", "bank", "product", "packed_account", "slip_number", "seq_no",
     "registered", "issued", "qr_code", "has_qr",

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import utc_date, utc_hour_start
 from tidemark.functions.keys import keys_match
@@ -19,9 +18,10 @@ from tidemark.session import work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_stream
 from tidemark.streaming.runner import checkpoint_location, run_available
+from tidemark.sources.schemas import DATE, LONG, STRING, TIMESTAMP, schema
 
-SEEN = StructType.fromDDL("window_start TIMESTAMP, op STRING, change_id BIGINT, day DATE")
-COUNTS = StructType.fromDDL("window_start TIMESTAMP, op STRING, changes BIGINT, day DATE")
+SEEN = schema(("window_start", TIMESTAMP), ("op", STRING), ("change_id", LONG), ("day", DATE))
+COUNTS = schema(("window_start", TIMESTAMP), ("op", STRING), ("changes", LONG), ("day", DATE))
 
 
 def hourly_changes(rows: DataFrame) -> DataFrame:
