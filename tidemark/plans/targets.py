@@ -56,7 +56,8 @@ STEP_BATCH = "2024-04-01"  # batch the one-batch steps apply
 FINAL_BATCH = "2024-06-30"
 
 
-def _job(db: str, options: SyncOptions, name: str = "slip_status") -> SyncJob:
+def status_sync_job(db: str, options: SyncOptions, name: str = "slip_status") -> SyncJob:
+    """The slip-status sync job writing table ``name`` in database ``db``."""
     return SyncJob(
         feed=FEED,
         mapping=target_mapping(),
@@ -79,7 +80,7 @@ def stored_sync(
 ) -> tuple[SyncJob, str]:
     """Sync the whole feed (up to ``until``) into a new target; record the checkpoint."""
     db = work_database(spark)
-    job = _job(db, options)
+    job = status_sync_job(db, options)
     job_table = f"{db}.job_state"
     jobstate.ensure_job_table(spark, job_table)
     run_sync_job(spark, job, change_feed(spark, data_dir), job_table, job_name, until=until)
@@ -177,8 +178,9 @@ def partition_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _one_batch_step(spark: SparkSession, data_dir: str, step: str) -> DataFrame:
     """Sync up to the snapshot batch, then apply one step of the next batch in place."""
-    job, _ = stored_sync(spark, data_dir, APPLY, until=SNAPSHOT_BATCH)
+    job = status_sync_job(work_database(spark), APPLY)
     feed = change_feed(spark, data_dir)
+    run_sync(spark, job, feed, until=SNAPSHOT_BATCH)
     batch_rows = ch.with_change(feed.where(F.col("batch") == F.lit(STEP_BATCH)), FEED)
     ups, dels = change_set(batch_rows, FEED, target_mapping(), APPLY)
     if step == "deletes":
@@ -227,7 +229,7 @@ def partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_resumable(spark: SparkSession, data_dir: str, job_name: str = STATUS_JOB) -> DataFrame:
     """Run the delete-ignoring job from its stored checkpoint into an empty target."""
     db = work_database(spark)
-    job = _job(db, IGNORE)
+    job = status_sync_job(db, IGNORE)
     job_table = f"{db}.job_state"
     jobstate.ensure_job_table(spark, job_table, read_table(spark, data_dir, "job_state"))
     run_sync_job(spark, job, change_feed(spark, data_dir), job_table, job_name)
@@ -242,7 +244,7 @@ def sync_restart(spark: SparkSession, data_dir: str, job_name: str = CASCADE_JOB
     remaining batches.
     """
     db = work_database(spark)
-    job = _job(db, APPLY)
+    job = status_sync_job(db, APPLY)
     job_table = f"{db}.job_state"
     jobstate.ensure_job_table(spark, job_table, read_table(spark, data_dir, "job_state"))
     checkpoint = job_checkpoint(spark, data_dir, job_name)
@@ -343,7 +345,7 @@ def table_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
     finds the table and leaves it, rows included.  Returns the table's rows.
     """
     db = work_database(spark)
-    job = _job(db, APPLY)
+    job = status_sync_job(db, APPLY)
     catalog.ensure_table(spark, job.target.name, TARGET_SCHEMA, TARGET_PARTITIONS)
     run_sync(spark, job, change_feed(spark, data_dir))
     if catalog.ensure_table(spark, job.target.name, TARGET_SCHEMA, TARGET_PARTITIONS):

@@ -22,6 +22,7 @@ from tidemark.plans.slips import KEY, enriched_slips
 from tidemark.session import unique_name, work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_stream
+from tidemark.sources.schemas import PENDING_SLIPS
 from tidemark.streaming.runner import checkpoint_location, run_available
 from tidemark.sources.schemas import BOOLEAN, DATE, INT, LONG, STRING, schema
 
@@ -32,29 +33,47 @@ def daily_consolidation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     marts = slipmarts.SlipMarts.create(spark, db, daily=True, monthly=False)
 
     def handle(micro: DataFrame, batch_id: int) -> None:
-        slipmarts.refresh(spark, marts, micro)
+        slipmarts.refresh(micro.sparkSession, marts, micro)
 
     stream = read_stream(spark, data_dir, "issued_slips", files_per_trigger=1)
     run_available(stream, handle, checkpoint_location(spark, f"{db}_daily"))
+    spark.catalog.refreshTable(marts.daily)
     return spark.table(marts.daily).select("registered", "product", "slips", "total_amount")
 
 
 PENDING_STATE = schema(("bank", INT), ("product", INT), ("packed_account", LONG), ("slip_number", LONG), ("seq_no", INT), ("registered", DATE), ("_day", DATE))
 QR_STATE = schema(("bank", INT), ("product", INT), ("packed_account", LONG), ("slip_number", LONG), ("seq_no", INT), ("issued", DATE), ("qr_code", STRING), ("batch", DATE))
 REGISTER = schema(("slip_id", STRING), ("bank", INT), ("product", INT), ("packed_account", LONG), ("slip_number", LONG), ("seq_no", INT), ("issued", DATE), ("qr_code", STRING), ("has_qr", BOOLEAN), ("registered", DATE))
+TAGGED = schema(
+    *[(f.name, f.dataType) for f in PENDING_SLIPS.fields],
+    ("issued", DATE),
+    ("qr_code", STRING),
+    ("_kind", STRING),
+)
 REGISTER_COLUMNS = [
     "slip_id", "bank", "product", "packed_account", "slip_number", "seq_no",
     "registered", "issued", "qr_code", "has_qr",
 ]
 
 
+def tag(rows: DataFrame, kind: str) -> DataFrame:
+    """Pending or QR rows in the shared layout of the tagged stream."""
+    cols = []
+    for f in TAGGED.fields:
+        if f.name == "_kind":
+            cols.append(F.lit(kind).alias("_kind"))
+        elif f.name in rows.columns:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return rows.select(*cols)
+
+
 def tagged_slip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending slips and QR records as one stream; ``_kind`` tells them apart."""
-    pending = read_stream(spark, data_dir, "pending_slips", files_per_trigger=1).withColumn(
-        "_kind", F.lit("pending")
-    )
-    qr = read_stream(spark, data_dir, "qr_details", files_per_trigger=1).withColumn("_kind", F.lit("qr"))
-    return pending.unionByName(qr, allowMissingColumns=True)
+    pending = tag(read_stream(spark, data_dir, "pending_slips", files_per_trigger=1), "pending")
+    qr = tag(read_stream(spark, data_dir, "qr_details", files_per_trigger=1), "qr")
+    return pending.unionByName(qr)
 
 
 def fold_slip_micro_batch(spark: SparkSession, db: str, micro: DataFrame) -> None:
@@ -84,15 +103,21 @@ def fold_slip_micro_batch(spark: SparkSession, db: str, micro: DataFrame) -> Non
     catalog.drop_table(spark, stage)
 
 
-def slip_issue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched slip register maintained from pending-slip and QR streams."""
-    db = work_database(spark)
+def ensure_state(spark: SparkSession, db: str) -> None:
+    """Create the pending, QR and register tables of database ``db`` if missing."""
     ensure_current(spark, f"{db}.pending_state", PENDING_STATE, "_day")
     ensure_current(spark, f"{db}.qr_state", QR_STATE, "batch")
     catalog.ensure_table(spark, f"{db}.slip_register", REGISTER, ["registered"])
 
+
+def slip_issue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched slip register maintained from pending-slip and QR streams."""
+    db = work_database(spark)
+    ensure_state(spark, db)
+
     def handle(micro: DataFrame, batch_id: int) -> None:
-        fold_slip_micro_batch(spark, db, micro)
+        fold_slip_micro_batch(micro.sparkSession, db, micro)
 
     run_available(tagged_slip_stream(spark, data_dir), handle, checkpoint_location(spark, f"{db}_slips"))
+    spark.catalog.refreshTable(f"{db}.slip_register")
     return spark.table(f"{db}.slip_register").select(*REGISTER_COLUMNS)

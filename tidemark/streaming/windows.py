@@ -57,16 +57,23 @@ def fold_counts(spark: SparkSession, seen: str, counts: str, micro: DataFrame) -
     catalog.replace_partitions(spark, counts, ["day"], recount, days)
 
 
-def change_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly distinct change counts per change type, maintained from the feed stream."""
-    db = work_database(spark)
+def ensure_tables(spark: SparkSession, db: str) -> tuple[str, str]:
+    """Create the seen-changes and hourly-counts tables of ``db``; return their names."""
     seen, counts = f"{db}.seen_changes", f"{db}.hourly_changes"
     catalog.ensure_table(spark, seen, SEEN, ["day"])
     catalog.ensure_table(spark, counts, COUNTS, ["day"])
+    return seen, counts
+
+
+def change_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly distinct change counts per change type, maintained from the feed stream."""
+    db = work_database(spark)
+    seen, counts = ensure_tables(spark, db)
 
     def handle(micro: DataFrame, batch_id: int) -> None:
-        fold_counts(spark, seen, counts, micro)
+        fold_counts(micro.sparkSession, seen, counts, micro)
 
     stream = read_stream(spark, data_dir, "change_feed", files_per_trigger=1)
     run_available(stream, handle, checkpoint_location(spark, f"{db}_rates"))
+    spark.catalog.refreshTable(counts)
     return spark.table(counts).select("window_start", "op", "changes")
