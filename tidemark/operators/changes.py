@@ -47,18 +47,50 @@ def live_changes(df: DataFrame, feed: FeedSpec) -> DataFrame:
     return df.where(F.col(feed.op).isNotNull() & (F.col(feed.op) != F.lit(DELETE_CODE)))
 
 
-def rank_versions(df: DataFrame, feed: FeedSpec, name: str = "version_rank") -> DataFrame:
+def rank_versions(
+    df: DataFrame,
+    feed: FeedSpec,
+    name: str = "version_rank",
+    bucket: Column | None = None,
+) -> DataFrame:
     """Number each key's rows 1, 2, ... newest first (NULL order values last).
 
-    Rows with a NULL change type are dropped; tombstones keep their rank.  This needs
-    every row of a key in one task, which a window does by design; use
-    :func:`latest` when only the newest row is wanted.
+    Rows with a NULL change type are dropped; tombstones keep their rank.  A key's
+    rows are split into buckets of its first order column (``bucket``, by default
+    the value itself) so that one key with a large share of the rows is ranked by
+    many tasks: a row's rank is its rank inside its bucket plus the number of the
+    key's rows in newer buckets, which comes from a small per-(key, bucket) count.
     """
-    order = []
-    for c in version_order(feed):
-        order.append(F.col(c).desc_nulls_last())
-    w = Window.partitionBy(*feed.keys).orderBy(*order)
-    return with_change(df, feed).withColumn(name, F.row_number().over(w))
+    order_cols = version_order(feed)
+    rows = with_change(df, feed)
+    if bucket is None:
+        bucket = F.col(order_cols[0])
+    rows = rows.withColumn("_bucket", bucket)
+    keys = list(feed.keys)
+    newest_bucket_first = F.col("_bucket").desc_nulls_last()
+    counts = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy(*keys).orderBy(newest_bucket_first).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.select(
+        *keys, "_bucket", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_offset")
+    )
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(
+        *[F.col(c).desc_nulls_last() for c in order_cols]
+    )
+    ranked = rows.withColumn("_r", F.row_number().over(in_bucket))
+    cond = None
+    for c in keys + ["_bucket"]:
+        one = F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}"))
+        cond = one if cond is None else cond & one
+    return (
+        ranked.alias("r")
+        .join(offsets.alias("o"), cond)
+        .select(
+            *[F.col(f"r.{c}") for c in df.columns],
+            (F.col("r._r") + F.col("o._offset")).cast("int").alias(name),
+        )
+    )
 
 
 def latest(

@@ -54,8 +54,12 @@ def latest_ignore_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row with a change type, numbered per key newest first."""
-    return ch.rank_versions(change_feed(spark, data_dir), FEED)
+    """Every row with a change type, numbered per key newest first.
+
+    Keys are ranked in daily buckets of extraction time, so a hot key is spread
+    over many tasks.
+    """
+    return ch.rank_versions(change_feed(spark, data_dir), FEED, bucket=utc_date("seq"))
 
 
 def tombstones(spark: SparkSession, data_dir: str) -> DataFrame:

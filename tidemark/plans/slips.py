@@ -15,7 +15,6 @@ from tidemark.functions.columns import month_start, packed_account, packed_branc
 from tidemark.functions.keys import latest_rows, newest_first
 from tidemark.plans.targets import quarantine
 from tidemark.session import work_database
-from tidemark.sources import catalog
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import SLIP_KEY
 
@@ -187,14 +186,21 @@ def slip_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slips_with_payment_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly current slips, split by whether the paying account held an active
-    payment key in the month's last snapshot."""
+    payment key in the month's last snapshot.
+
+    Slips are first totalled per (month, branch, account), so an account paying a
+    large share of the slips reaches the join as one row.
+    """
     from tidemark.plans.paykeys import active_at_month_end
 
-    slips = current_slips(issued(spark, data_dir)).select(
-        month_start("registered").alias("month"),
-        packed_branch("packed_account").alias("branch"),
-        packed_account("packed_account").alias("account"),
-        "amount",
+    per_account = (
+        current_slips(issued(spark, data_dir))
+        .groupBy(
+            month_start("registered").alias("month"),
+            packed_branch("packed_account").alias("branch"),
+            packed_account("packed_account").alias("account"),
+        )
+        .agg(F.count(F.lit(1)).alias("_slips"), F.sum("amount").alias("_amount"))
     )
     active = (
         active_at_month_end(read_table(spark, data_dir, "payment_keys"))
@@ -202,10 +208,10 @@ def slips_with_payment_key(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumn("_key", F.lit(True))
     )
-    joined = slips.join(active, ["month", "branch", "account"], "left")
+    joined = per_account.join(active, ["month", "branch", "account"], "left")
     has_key = F.col("_key").isNotNull()
     return joined.groupBy("month").agg(
-        F.count(F.lit(1)).alias("slips"),
-        F.sum(has_key.cast("bigint")).alias("slips_with_key"),
-        F.sum(F.when(has_key, F.col("amount"))).cast("decimal(25,2)").alias("amount_with_key"),
+        F.sum("_slips").alias("slips"),
+        F.sum(F.when(has_key, F.col("_slips")).otherwise(0)).alias("slips_with_key"),
+        F.sum(F.when(has_key, F.col("_amount"))).cast("decimal(25,2)").alias("amount_with_key"),
     )
