@@ -146,6 +146,14 @@ def run_sync(
     pending = pending.where(F.col(job.feed.batch) <= F.lit(last))
 
     ups, dels = change_set(pending, job.feed, job.mapping, job.options)
+    if not stage_only and catalog.partition_list(spark, job.target.name).isEmpty():
+        # First load: no stored row is at stake and every partition is new, so the
+        # merge is published straight away without listing touched partitions.
+        merged = merge(ups, dels, None, job.target.keys, job.target.partitions, job.options)
+        catalog.write_partitions(merged, job.target.name, "overwrite")
+        if on_commit is not None:
+            on_commit(last)
+        return last
     ups = ups.persist(StorageLevel.MEMORY_AND_DISK)
     if dels is not None:
         dels = dels.persist(StorageLevel.MEMORY_AND_DISK)
