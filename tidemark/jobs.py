@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "upsert_batch": targets.upsert_batch,
     "partition_replace": targets.partition_replace,
     "table_ensure": targets.table_ensure,
+    "stale_moved_rows": targets.stale_moved_rows,
     # account-to-group feed
     "sync_without_op": groups.sync_without_op,
     "group_current_members": groups.group_current_members,

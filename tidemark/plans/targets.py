@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import blank_as_null, keys_match
+from tidemark.functions.keys import blank_as_null, keys_match, latest_rows, newest_first
 from tidemark.operators import changes as ch
 from tidemark.operators.merge import APPLIED, change_set, merge, sync_changes
 from tidemark.plans import jobstate
@@ -351,3 +351,31 @@ def table_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
     if catalog.ensure_table(spark, job.target.name, TARGET_SCHEMA, TARGET_PARTITIONS):
         raise RuntimeError(f"{job.target.name} was created twice")
     return _read_target(spark, job)
+
+
+def stale_moved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows a moved key left behind in the partition-scoped, delete-honouring target.
+
+    A key whose registration date changes gets a row in each partition it passes
+    through, because partition-scoped upserts and deletes never look at other
+    partitions.  Every row of a key other than its newest (greatest source batch,
+    then change id) is such a leftover; it is listed with the partition and batch of
+    the key's newest row.  Table-scoped sync leaves none of these.
+    """
+    current = current_target(spark, data_dir)
+    newest = latest_rows(
+        current,
+        list(TARGET_KEYS),
+        newest_first("source_batch", "change_id"),
+        ["key_1", "key_2", "change_id", "created", "source_batch"],
+    )
+    return (
+        current.alias("r")
+        .join(newest.alias("n"), keys_match("r", "n", list(TARGET_KEYS), True))
+        .where(F.col("r.change_id") != F.col("n.change_id"))
+        .select(
+            *[F.col(f"r.{c}") for c in TARGET_COLUMNS],
+            F.col("n.created").alias("current_created"),
+            F.col("n.source_batch").alias("current_batch"),
+        )
+    )
