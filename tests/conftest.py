@@ -37,6 +37,9 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.checkpoint.dir", f"{scratch}/work")
+        # Tables here have hundreds of tiny partitions on local disk: list them on
+        # the driver instead of with a Spark job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL returns, on two data folders:
+"""Every job with expected-result SQL returns what the SQL returns, on two data folders:
 the smallest scale and a copy with NULLs, repeated rows and repeated keys."""
 
 import os
@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 from tidemark.jobs import JOBS
-from tidemark.plans.sql import available, reference_sql
+from tidemark.plans.sql import available, expected_sql
 
 NAMES = [n for n in available() if n in JOBS]
 # Jobs computed in one plan (no stored tables): cheap enough to run on the odd rows too.
@@ -40,12 +40,12 @@ def odd():
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, small, name):
+def test_matches_expected_sql(spark, small, name):
     path, con = small
-    assert_same(JOBS[name](spark, path), con, reference_sql(name))
+    assert_same(JOBS[name](spark, path), con, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in STORED])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd, name):
     path, con = odd
-    assert_same(JOBS[name](spark, path), con, reference_sql(name))
+    assert_same(JOBS[name](spark, path), con, expected_sql(name))

@@ -155,3 +155,14 @@ def test_table_scope_rewrites_old_partition_of_a_moved_key(spark):
     run_sync(spark, job, feed, until="b1")
     run_sync(spark, job, feed, checkpoint="b1")
     assert rows(spark, job.target.name) == [(2, "b", "p1"), (3, "a", "p2")]
+
+
+def test_truncate_keeps_the_table_and_drop_removes_it(spark):
+    job = make_job(spark)
+    feed = spark.createDataFrame([(1, "a", "p1", "I", 1, "b1")], FEED_SCHEMA)
+    run_sync(spark, job, feed)
+    catalog.truncate_table(spark, job.target.name)
+    assert catalog.table_exists(spark, job.target.name)
+    assert spark.table(job.target.name).count() == 0
+    catalog.drop_table(spark, job.target.name)
+    assert not catalog.table_exists(spark, job.target.name)

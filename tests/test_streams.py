@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 from tidemark.plans import slipmarts, targets
-from tidemark.plans.sql import reference_sql
+from tidemark.plans.sql import expected_sql
 from tidemark.session import work_database
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import CHANGE_FEED
@@ -56,9 +56,9 @@ def test_sync_stream_with_split_late_and_repeated_files_and_a_restart(spark, sma
     write_part(feed.take(second[:50]), source, "e.parquet")
     run()
     out = spark.table(job.target.name).select(*targets.TARGET_COLUMNS)
-    assert_same(out, con, reference_sql("sync_apply_deletes"))
+    assert_same(out, con, expected_sql("sync_apply_deletes"))
     run()  # nothing new: the target is unchanged
-    assert_same(spark.table(job.target.name).select(*targets.TARGET_COLUMNS), con, reference_sql("sync_apply_deletes"))
+    assert_same(spark.table(job.target.name).select(*targets.TARGET_COLUMNS), con, expected_sql("sync_apply_deletes"))
 
 
 def test_daily_totals_from_out_of_order_and_replayed_increments(spark, small):
@@ -69,9 +69,9 @@ def test_daily_totals_from_out_of_order_and_replayed_increments(spark, small):
     for part in (late, early, late):
         slipmarts.refresh(spark, marts, part)
     daily = spark.table(marts.daily).select("registered", "product", "slips", "total_amount")
-    assert_same(daily, con, reference_sql("daily_consolidation"))
+    assert_same(daily, con, expected_sql("daily_consolidation"))
     monthly = spark.table(marts.monthly).select("month", "slips", "total_amount")
-    assert_same(monthly, con, reference_sql("month_recompute"))
+    assert_same(monthly, con, expected_sql("month_recompute"))
 
 
 def test_slip_register_from_either_order(spark, small):
@@ -84,7 +84,7 @@ def test_slip_register_from_either_order(spark, small):
     for micro in (qr.where("batch > date'2024-03-01'"), pending.unionByName(qr), pending.limit(40)):
         slip_streams.fold_slip_micro_batch(spark, db, micro)
     out = spark.table(f"{db}.slip_register").select(*slip_streams.REGISTER_COLUMNS)
-    assert_same(out, con, reference_sql("slip_issue"))
+    assert_same(out, con, expected_sql("slip_issue"))
 
 
 def test_hourly_counts_do_not_double_count_a_replay(spark, small):
@@ -95,4 +95,4 @@ def test_hourly_counts_do_not_double_count_a_replay(spark, small):
     for micro in (feed.where("batch <= '2024-03-01'"), feed, feed.where("batch <= '2024-03-01'")):
         windows.fold_counts(spark, f"{db}.seen_changes", f"{db}.hourly_changes", micro)
     out = spark.table(f"{db}.hourly_changes").select("window_start", "op", "changes")
-    assert_same(out, con, reference_sql("change_rate_windows"))
+    assert_same(out, con, expected_sql("change_rate_windows"))

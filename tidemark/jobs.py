@@ -10,9 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import feed, groups, jobstate, paykeys, slipmarts, slips, targets
-from tidemark.streaming import slips as slip_streams
-from tidemark.streaming import sync as sync_streams
-from tidemark.streaming import windows
+from tidemark.streaming import slips as slip_streams, sync as sync_streams, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +73,7 @@ JOBS: dict[str, Job] = {
     "approx_amount_quantiles": slips.approx_amount_quantiles,
     "approx_distinct_accounts_daily": slips.approx_distinct_accounts_daily,
     "slips_with_payment_key": slips.slips_with_payment_key,
+    "slip_amount_changes": slips.slip_amount_changes,
     # payment keys
     "month_end_active": paykeys.month_end_active,
     "month_end_active_by_holder": paykeys.month_end_active_by_holder,

@@ -33,13 +33,16 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_layout(df: DataFrame, key_names: tuple[str, str] = ("key_1", "key_2")) -> DataFrame:
     """Feed rows in the target's layout: keys, status, stored partition, source batch."""
-    return df.select(
-        "change_id",
-        F.col("key_1").alias(key_names[0]),
-        F.col("key_2").alias(key_names[1]),
-        "status",
-        blank_as_null("created").alias("created"),
-        F.col("batch").alias("source_batch"),
+    return ch.map_columns(
+        df,
+        {
+            "change_id": "change_id",
+            key_names[0]: "key_1",
+            key_names[1]: "key_2",
+            "status": "status",
+            "created": blank_as_null("created"),
+            "source_batch": "batch",
+        },
     )
 
 

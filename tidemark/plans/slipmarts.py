@@ -24,15 +24,19 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import month_start
 from tidemark.plans import jobstate
-from tidemark.plans.slips import KEY, day_totals, slip_order
 from tidemark.plans.current import upsert_current
+from tidemark.plans.slips import KEY, day_totals, slip_order
 from tidemark.session import work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_table
-from tidemark.sources.schemas import ISSUED_SLIPS
-from tidemark.sources.schemas import DATE, DecimalType, INT, LONG, schema
-
-DAILY_SCHEMA = schema(("product", INT), ("slips", LONG), ("total_amount", DecimalType(25, 2)), ("registered", DATE))
+from tidemark.sources.schemas import DATE, INT, ISSUED_SLIPS, LONG, DecimalType, schema
+
+DAILY_SCHEMA = schema(
+    ("product", INT),
+    ("slips", LONG),
+    ("total_amount", DecimalType(25, 2)),
+    ("registered", DATE),
+)
 MONTHLY_SCHEMA = schema(("slips", LONG), ("total_amount", DecimalType(25, 2)), ("month", DATE))
 MONTHLY_JOB = "monthly_slip_totals"
 

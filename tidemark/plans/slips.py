@@ -8,7 +8,7 @@ a slip re-sent in a later batch replaces its earlier versions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import month_start, packed_account, packed_branch, slip_id
@@ -215,3 +215,30 @@ def slips_with_payment_key(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(has_key, F.col("_slips")).otherwise(0)).alias("slips_with_key"),
         F.sum(F.when(has_key, F.col("_amount"))).cast("decimal(25,2)").alias("amount_with_key"),
     )
+
+
+def slip_amount_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slips re-sent in a later batch with another amount: the corrections that move
+    the daily and monthly totals.
+
+    Each slip's version in a batch is its row there with the greatest amount (NULL
+    lowest), then the greatest id.  One row per slip and batch whose amount differs
+    from the slip's version in its previous batch (NULL differs from any value).
+    """
+    per_batch = latest_rows(
+        issued(spark, data_dir),
+        KEY + ["batch"],
+        newest_first("amount", "slip_id"),
+        KEY + ["batch", "amount"],
+    )
+    w = Window.partitionBy(*KEY).orderBy("batch")
+    with_prev = per_batch.select(
+        *KEY,
+        "batch",
+        F.lag("batch").over(w).alias("previous_batch"),
+        F.lag("amount").over(w).alias("old_amount"),
+        F.col("amount").alias("new_amount"),
+    )
+    return with_prev.where(
+        F.col("previous_batch").isNotNull() & ~F.col("old_amount").eqNullSafe(F.col("new_amount"))
+    )

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, one file per job, named after it.
+"""SQL stating what each job returns, one file per job, named after it.
 
 Each file states in plain SQL what its job returns, over views named after the
 input tables.  They are written for DuckDB and serve as independent checks: tests
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 

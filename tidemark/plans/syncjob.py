@@ -35,10 +35,16 @@ from tidemark.operators.merge import change_set, merge
 from tidemark.plans import jobstate
 from tidemark.session import unique_name
 from tidemark.sources import catalog
-from tidemark.specs import FeedSpec, SyncOptions, TableSpec
 from tidemark.sources.schemas import STRING, schema
+from tidemark.specs import FeedSpec, SyncOptions, TableSpec
 
-COMMIT_LOG_SCHEMA = schema(("commit_id", STRING), ("stage", STRING), ("last_batch", STRING), ("touched", STRING), ("state", STRING))
+COMMIT_LOG_SCHEMA = schema(
+    ("commit_id", STRING),
+    ("stage", STRING),
+    ("last_batch", STRING),
+    ("touched", STRING),
+    ("state", STRING),
+)
 
 
 @dataclass(frozen=True)

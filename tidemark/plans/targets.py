@@ -17,14 +17,21 @@ from tidemark.operators import changes as ch
 from tidemark.operators.merge import APPLIED, change_set, merge, sync_changes
 from tidemark.plans import jobstate
 from tidemark.plans.feed import FEED, KEYS, change_feed, job_checkpoint
-from tidemark.plans.syncjob import SyncJob, ensure_target, run_sync, run_sync_job
+from tidemark.plans.syncjob import ensure_target, run_sync, run_sync_job, SyncJob
 from tidemark.session import work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_table
-from tidemark.specs import SyncOptions, TableSpec
 from tidemark.sources.schemas import LONG, STRING, schema
+from tidemark.specs import SyncOptions, TableSpec
 
-TARGET_SCHEMA = schema(("change_id", LONG), ("key_1", STRING), ("key_2", STRING), ("status", STRING), ("source_batch", STRING), ("created", STRING))
+TARGET_SCHEMA = schema(
+    ("change_id", LONG),
+    ("key_1", STRING),
+    ("key_2", STRING),
+    ("status", STRING),
+    ("source_batch", STRING),
+    ("created", STRING),
+)
 TARGET_COLUMNS = ["change_id", "key_1", "key_2", "status", "created", "source_batch"]
 TARGET_KEYS = ("key_1", "key_2")
 TARGET_PARTITIONS = ("created",)

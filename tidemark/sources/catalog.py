@@ -105,6 +105,26 @@ def in_partitions(partitions: Sequence[str], values: Sequence[Sequence[object]])
     return cond
 
 
+def in_partitions_of(
+    partitions: Sequence[str], expressions: Sequence[str | Column], values: Sequence[Sequence[object]]
+) -> Column:
+    """Like :func:`in_partitions`, but tests expressions yielding the partition values."""
+    cols = [F.col(e) if isinstance(e, str) else e for e in expressions]
+    if len(cols) == 1:
+        present = [v[0] for v in values if v[0] is not None]
+        cond = cols[0].isin(present) if present else F.lit(False)
+        if any(v[0] is None for v in values):
+            cond = cond | cols[0].isNull()
+        return cond
+    cond = F.lit(False)
+    for v in values:
+        one = F.lit(True)
+        for c, x in zip(cols, v):
+            one = one & c.eqNullSafe(F.lit(x))
+        cond = cond | one
+    return cond
+
+
 def partition_scan(spark: SparkSession, name: str, partitions: Sequence[str], values: dict) -> DataFrame:
     """Rows of one partition (or of all partitions matching a partial spec)."""
     return spark.table(name).where(partition_filter(partitions, values))

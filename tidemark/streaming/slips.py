@@ -22,9 +22,8 @@ from tidemark.plans.slips import KEY, enriched_slips
 from tidemark.session import unique_name, work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_stream
-from tidemark.sources.schemas import PENDING_SLIPS
+from tidemark.sources.schemas import BOOLEAN, DATE, INT, LONG, PENDING_SLIPS, STRING, schema
 from tidemark.streaming.runner import checkpoint_location, run_available
-from tidemark.sources.schemas import BOOLEAN, DATE, INT, LONG, STRING, schema
 
 
 def daily_consolidation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +40,37 @@ def daily_consolidation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(marts.daily).select("registered", "product", "slips", "total_amount")
 
 
-PENDING_STATE = schema(("bank", INT), ("product", INT), ("packed_account", LONG), ("slip_number", LONG), ("seq_no", INT), ("registered", DATE), ("_day", DATE))
-QR_STATE = schema(("bank", INT), ("product", INT), ("packed_account", LONG), ("slip_number", LONG), ("seq_no", INT), ("issued", DATE), ("qr_code", STRING), ("batch", DATE))
-REGISTER = schema(("slip_id", STRING), ("bank", INT), ("product", INT), ("packed_account", LONG), ("slip_number", LONG), ("seq_no", INT), ("issued", DATE), ("qr_code", STRING), ("has_qr", BOOLEAN), ("registered", DATE))
+PENDING_STATE = schema(
+    ("bank", INT),
+    ("product", INT),
+    ("packed_account", LONG),
+    ("slip_number", LONG),
+    ("seq_no", INT),
+    ("registered", DATE),
+    ("_day", DATE),
+)
+QR_STATE = schema(
+    ("bank", INT),
+    ("product", INT),
+    ("packed_account", LONG),
+    ("slip_number", LONG),
+    ("seq_no", INT),
+    ("issued", DATE),
+    ("qr_code", STRING),
+    ("batch", DATE),
+)
+REGISTER = schema(
+    ("slip_id", STRING),
+    ("bank", INT),
+    ("product", INT),
+    ("packed_account", LONG),
+    ("slip_number", LONG),
+    ("seq_no", INT),
+    ("issued", DATE),
+    ("qr_code", STRING),
+    ("has_qr", BOOLEAN),
+    ("registered", DATE),
+)
 TAGGED = schema(
     *[(f.name, f.dataType) for f in PENDING_SLIPS.fields],
     ("issued", DATE),
