@@ -12,11 +12,12 @@ older than every batch.  So all pending batches merge in one plan:
 
 * the last writer of each (key, partition) is a ``max_by`` aggregation;
 * it is removed when a later batch holds a tombstone of its key *and* a tombstone
-  naming its partition - a join on key with the key's tombstone batches, then a
-  semi join against the small set of (batch, partition) tombstone pairs.
+  naming its partition: tombstones are folded into the batches deleting each key and
+  the batches naming each partition (at most one entry per batch), looked up with
+  one join each, and intersected.
 
-Nothing pairs a key with every tombstone partition, so the work stays linear in the
-change set plus, per key, (partitions it lives in) x (batches deleting it).
+Nothing pairs a key with every tombstone partition, and no lookup grows with the
+number of feed rows of a key, so the work stays linear in the change set.
 """
 
 from __future__ import annotations
@@ -133,10 +134,7 @@ def merge(
         )
 
     if deletes is not None:
-        removed = _removed_by_deletes(last, deletes, keys, partitions, group, options)
-        last = last.alias("l").join(
-            removed.alias("x"), keys_match("l", "x", group, null_safe=True), "left_anti"
-        )
+        last = _drop_deleted(last, deletes, keys, partitions, options)
 
     out = last.select(*columns)
     if never_matched is not None:
@@ -144,45 +142,37 @@ def merge(
     return out
 
 
-def _removed_by_deletes(
+def _drop_deleted(
     last: DataFrame,
     deletes: DataFrame,
     keys: list[str],
     partitions: list[str],
-    group: list[str],
     options: SyncOptions,
 ) -> DataFrame:
-    """Groups of ``last`` that a later batch's tombstones remove."""
-    candidates = last.select(*group, APPLIED).distinct()
-    deleted_keys = deletes.select(*keys, APPLIED).distinct()
+    """Rows of ``last`` that no later batch's tombstones remove.
+
+    Tombstones are reduced to two lookups: per key, the batches deleting it; per
+    partition, the batches whose tombstones name it.  Each holds at most one entry
+    per batch, however many rows the feed has, so a hot key costs no more than any
+    other.  A row is removed when some batch after the one that wrote it is in both
+    its key's and its partition's list (with table scope, in its key's list alone).
+    Both lookups join one row per key or partition, so no row is duplicated.
+    """
+    by_key = deletes.groupBy(*keys).agg(F.collect_set(APPLIED).alias("_by_key"))
+    out = last.alias("l").join(
+        by_key.alias("k"), keys_match("l", "k", keys, options.null_safe), "left"
+    ).select("l.*", "k._by_key")
+    written = F.col(APPLIED)
     if options.scope == "table":
-        newest_delete = deleted_keys.groupBy(*keys).agg(F.max(APPLIED).alias("_deleted"))
-        return (
-            candidates.alias("c")
-            .join(newest_delete.alias("t"), keys_match("c", "t", keys, options.null_safe))
-            .where(F.col("t._deleted") > F.col(f"c.{APPLIED}"))
-            .select(*[F.col(f"c.{g}").alias(g) for g in group])
-        )
-    deleted_parts = deletes.select(APPLIED, *partitions).distinct()
-    later = (
-        candidates.alias("c")
-        .join(
-            deleted_keys.alias("t"),
-            keys_match("c", "t", keys, options.null_safe)
-            & (F.col(f"t.{APPLIED}") > F.col(f"c.{APPLIED}")),
-        )
-        .select(*[F.col(f"c.{g}").alias(g) for g in group], F.col(f"t.{APPLIED}").alias("_hit"))
-    )
-    return (
-        later.alias("h")
-        .join(
-            deleted_parts.alias("p"),
-            (F.col("h._hit") == F.col(f"p.{APPLIED}")) & keys_match("h", "p", partitions, True),
-            "left_semi",
-        )
-        .select(*group)
-        .distinct()
-    )
+        hits = F.col("_by_key")
+    else:
+        by_part = deletes.groupBy(*partitions).agg(F.collect_set(APPLIED).alias("_by_part"))
+        out = out.alias("l").join(
+            by_part.alias("p"), keys_match("l", "p", partitions, True), "left"
+        ).select("l.*", "p._by_part")
+        hits = F.array_intersect(F.col("_by_key"), F.col("_by_part"))
+    removed = F.coalesce(F.exists(hits, lambda b: b > written), F.lit(False))
+    return out.where(~removed).drop("_by_key", "_by_part")
 
 
 def sync_changes(
