@@ -166,3 +166,23 @@ def test_truncate_keeps_the_table_and_drop_removes_it(spark):
     assert spark.table(job.target.name).count() == 0
     catalog.drop_table(spark, job.target.name)
     assert not catalog.table_exists(spark, job.target.name)
+
+
+def test_one_commit_per_batch_equals_one_commit(spark):
+    feed = spark.createDataFrame(
+        [
+            (1, "a", "p1", "I", 1, "b1"),
+            (2, "b", "p2", "I", 1, "b1"),
+            (3, "a", "p1", "U", 1, "b2"),
+            (4, "b", "p2", "D", 1, "b3"),
+            (5, "c", "p2", "I", 1, "b3"),
+        ],
+        FEED_SCHEMA,
+    )
+    whole = make_job(spark)
+    run_sync(spark, whole, feed)
+    stepwise = make_job(spark)
+    seen = []
+    assert run_sync(spark, stepwise, feed, on_commit=seen.append, batches_per_commit=1) == "b3"
+    assert seen == ["b1", "b2", "b3"]
+    assert rows(spark, stepwise.target.name) == rows(spark, whole.target.name) == [(3, "a", "p1"), (5, "c", "p2")]

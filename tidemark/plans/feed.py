@@ -116,7 +116,7 @@ def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.first(c).alias(c) for c in ("batch", "op", "seq", "key_1", "key_2")],
     )
     op = F.col("op")
-    late = utc_date("seq") < F.date_sub(F.to_date("batch"), 1)
+    late = utc_date("seq") < F.date_sub(F.try_to_date("batch", "yyyy-MM-dd"), 1)
     return per_change.groupBy("batch").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("changes"),

@@ -109,8 +109,8 @@ def month_recompute(spark: SparkSession, data_dir: str, job_name: str = MONTHLY_
     slips = read_table(spark, data_dir, "issued_slips")
     checkpoint = jobstate.read_checkpoint(spark, job_table, job_name)
     if checkpoint is not None:
-        refresh(spark, marts, slips.where(F.col("batch") <= F.lit(checkpoint).cast("date")))
-        slips = slips.where(F.col("batch") > F.lit(checkpoint).cast("date"))
+        refresh(spark, marts, slips.where(F.col("batch").cast("string") <= F.lit(checkpoint)))
+        slips = slips.where(F.col("batch").cast("string") > F.lit(checkpoint))
     last = slips.agg(F.max("batch")).first()[0]
     if last is not None:
         refresh(spark, marts, slips)

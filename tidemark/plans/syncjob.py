@@ -127,14 +127,18 @@ def run_sync(
     until: str | None = None,
     on_commit: Callable[[str], None] | None = None,
     stage_only: bool = False,
+    batches_per_commit: int | None = None,
 ) -> str | None:
-    """Apply the batches after ``checkpoint`` (up to ``until``) as one commit.
-
-    Returns the last applied batch, or ``checkpoint`` when nothing was pending (in
-    which case nothing is written).  ``on_commit(batch)`` runs after publishing and
-    before the stage is released; it is where the checkpoint is recorded.
-    ``stage_only`` stages the commit without publishing it; the next run publishes
-    the stage before anything else, exactly as after a crash between the two steps.
+    """Apply the batches after ``checkpoint`` (up to ``until``).
+
+    All pending batches go in one commit by default; ``batches_per_commit`` splits
+    them into commits of that many batches, in order (1 records progress after every
+    batch).  Returns the last applied batch, or ``checkpoint`` when nothing was
+    pending (in which case nothing is written).  ``on_commit(batch)`` runs after each
+    publish and before its stage is released; it is where the checkpoint is
+    recorded.  ``stage_only`` stages the commit without publishing it; the next run
+    publishes the stage before anything else, exactly as after a crash between the
+    two steps.
     """
     ensure_target(spark, job)
     leftover = leftover_stage(spark, job, checkpoint)
@@ -146,10 +150,32 @@ def run_sync(
         _log(spark, job, leftover["commit_id"], leftover["stage"], checkpoint, leftover["touched"], "published")
 
     pending = ch.pending(changes, job.feed, checkpoint, until)
+    if batches_per_commit:
+        # Batch values only: one per ingestion batch, whatever the data volume.
+        batches = sorted(r[0] for r in pending.select(job.feed.batch).distinct().collect())
+        for end in range(batches_per_commit, len(batches) + batches_per_commit, batches_per_commit):
+            last = batches[min(end, len(batches)) - 1]
+            checkpoint = _commit(spark, job, changes, checkpoint, last, on_commit, stage_only)
+            if stage_only:
+                break
+        return checkpoint
     last = pending.agg(F.max(job.feed.batch).alias("b")).first()["b"]
     if last is None:
         return checkpoint
-    pending = pending.where(F.col(job.feed.batch) <= F.lit(last))
+    return _commit(spark, job, changes, checkpoint, last, on_commit, stage_only)
+
+
+def _commit(
+    spark: SparkSession,
+    job: SyncJob,
+    changes: DataFrame,
+    checkpoint: str | None,
+    last: str,
+    on_commit: Callable[[str], None] | None,
+    stage_only: bool,
+) -> str | None:
+    """One commit: the batches after ``checkpoint`` up to and including ``last``."""
+    pending = ch.pending(changes, job.feed, checkpoint, last)
 
     ups, dels = change_set(pending, job.feed, job.mapping, job.options)
     if not stage_only and catalog.partition_list(spark, job.target.name).isEmpty():

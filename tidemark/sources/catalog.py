@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -212,17 +213,22 @@ def replace_partitions(
 ) -> None:
     """Make each touched partition hold exactly its staged rows.
 
-    ``staged`` is a DataFrame or the name of a staging table.  Staged partitions are
+    ``staged`` is the name of a staging table, or a DataFrame (kept in memory and
+    on local disk for the duration, so it is computed once).  Staged partitions are
     overwritten in one write; touched partitions with no staged rows are dropped.
     Partitions not touched keep their files.
     """
-    rows = spark.table(staged) if isinstance(staged, str) else staged
-    write_partitions(rows, name, mode="overwrite")
     if isinstance(staged, str):
+        write_partitions(spark.table(staged), name, mode="overwrite")
         # Which partitions received rows: from the staging table's catalog entry.
         present_rows = partition_list(spark, staged).collect()
     else:
-        present_rows = rows.select(*partitions).distinct().collect()
+        rows = staged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_partitions(rows, name, mode="overwrite")
+            present_rows = rows.select(*partitions).distinct().collect()
+        finally:
+            rows.unpersist()
     present = {tuple(r) for r in present_rows}
     emptied = [tuple(t) for t in touched if tuple(t) not in present]
     if emptied:
