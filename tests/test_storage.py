@@ -186,3 +186,17 @@ def test_one_commit_per_batch_equals_one_commit(spark):
     assert run_sync(spark, stepwise, feed, on_commit=seen.append, batches_per_commit=1) == "b3"
     assert seen == ["b1", "b2", "b3"]
     assert rows(spark, stepwise.target.name) == rows(spark, whole.target.name) == [(3, "a", "p1"), (5, "c", "p2")]
+
+
+def test_unpartitioned_target(spark):
+    db = work_database(spark, "t")
+    unpartitioned = schema(("change_id", LONG), ("k", STRING), ("source_batch", STRING), ("created", STRING))
+    job = SyncJob(FEED, MAPPING, TableSpec(f"{db}.flat", ("k",), ()), unpartitioned, SyncOptions(scope="table"))
+    feed = spark.createDataFrame(
+        [(1, "a", "p1", "I", 1, "b1"), (2, "b", "p2", "I", 1, "b1"), (3, "a", "p1", "D", 1, "b2")],
+        FEED_SCHEMA,
+    )
+    run_sync(spark, job, feed, until="b1")
+    assert rows(spark, job.target.name) == [(1, "a", "p1"), (2, "b", "p2")]
+    run_sync(spark, job, feed, checkpoint="b1")
+    assert rows(spark, job.target.name) == [(2, "b", "p2")]

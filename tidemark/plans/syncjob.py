@@ -178,7 +178,7 @@ def _commit(
     pending = ch.pending(changes, job.feed, checkpoint, last)
 
     ups, dels = change_set(pending, job.feed, job.mapping, job.options)
-    if not stage_only and catalog.partition_list(spark, job.target.name).isEmpty():
+    if not stage_only and catalog.is_empty(spark, job.target.name):
         # First load: no stored row is at stake and every partition is new, so the
         # merge is published straight away without listing touched partitions.
         merged = merge(ups, dels, None, job.target.keys, job.target.partitions, job.options)

@@ -134,6 +134,14 @@ def partition_scan(spark: SparkSession, name: str, partitions: Sequence[str], va
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # directory name the catalog gives NULL
 
 
+def is_empty(spark: SparkSession, name: str) -> bool:
+    """True when the table holds no rows; answered from the catalog for a
+    partitioned table (no partitions), by a one-row probe otherwise."""
+    if partition_columns(spark, name):
+        return partition_list(spark, name).isEmpty()
+    return spark.table(name).isEmpty()
+
+
 def partition_list(spark: SparkSession, name: str) -> DataFrame:
     """The table's partitions from the catalog, as typed and decoded values.
 
@@ -218,6 +226,10 @@ def replace_partitions(
     overwritten in one write; touched partitions with no staged rows are dropped.
     Partitions not touched keep their files.
     """
+    if not partitions:
+        # An unpartitioned table is replaced whole, emptied included.
+        write_partitions(spark.table(staged) if isinstance(staged, str) else staged, name, "overwrite")
+        return
     if isinstance(staged, str):
         write_partitions(spark.table(staged), name, mode="overwrite")
         # Which partitions received rows: from the staging table's catalog entry.
