@@ -278,27 +278,22 @@ def sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     by_group = Window.partitionBy(*group).orderBy("_b")
     lives = ups.withColumn("_next_upsert", F.lead("_b").over(by_group))
 
-    dkeys = dels.select(*KEYS, F.col(f"{APPLIED}.batch").alias("_d")).distinct()
-    dparts = dels.select(F.col(f"{APPLIED}.batch").alias("_d"), "created").distinct()
-    groups = ups.select(*group).distinct()
-    kills = (
-        groups.alias("g")
-        .join(dkeys.alias("k"), keys_match("g", "k", KEYS, True))
-        .join(
-            dparts.alias("p"),
-            (F.col("k._d") == F.col("p._d")) & F.col("g.created").eqNullSafe(F.col("p.created")),
-            "left_semi",
-        )
-        .select(*[F.col(f"g.{c}").alias(c) for c in group], F.col("k._d").alias("_b"))
+    # Batches deleting each key, and batches whose tombstones name each partition:
+    # at most one entry per batch, so a hot key costs no more than any other.
+    deleted = dels.select(*KEYS, "created", F.col(f"{APPLIED}.batch").alias("_d"))
+    by_key = deleted.groupBy(*KEYS).agg(F.collect_set("_d").alias("_by_key"))
+    by_part = deleted.groupBy("created").agg(F.collect_set("_d").alias("_by_part"))
+    looked_up = (
+        lives.alias("u")
+        .join(by_key.alias("k"), keys_match("u", "k", KEYS, True), "left")
+        .join(by_part.alias("p"), F.col("u.created").eqNullSafe(F.col("p.created")), "left")
     )
-    events = lives.select(*group, "_b", "_next_upsert", F.lit(1).alias("_kind")).unionByName(
-        kills.select(*group, "_b", F.lit(None).cast("string").alias("_next_upsert"), F.lit(0).alias("_kind"))
+    later_kills = F.filter(
+        F.array_intersect(F.col("k._by_key"), F.col("p._by_part")), lambda b: b > F.col("u._b")
     )
-    later = Window.partitionBy(*group).orderBy("_b", "_kind").rowsBetween(1, Window.unboundedFollowing)
-    ends = (
-        events.withColumn("_next_kill", F.min(F.when(F.col("_kind") == 0, F.col("_b"))).over(later))
-        .where(F.col("_kind") == 1)
-        .select("_b", F.least("_next_upsert", "_next_kill").alias("_end"))
+    ends = looked_up.select(
+        F.col("u._b").alias("_b"),
+        F.least(F.col("u._next_upsert"), F.array_min(later_kills)).alias("_end"),
     )
     delta = (
         ends.select(F.col("_b").alias("batch"), F.lit(1).alias("d"))
