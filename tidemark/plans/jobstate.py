@@ -105,13 +105,23 @@ def fold_job_log(state: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def patch_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the patch log into the job-state table and write it back, one row per job."""
+    """Fold the patch log into the job-state table and write it back, one row per job.
+
+    The table is first stored with one row per job; then only the partitions of
+    jobs named in the log are rewritten, so jobs without patches keep their files.
+    """
     from tidemark.session import work_database
     from tidemark.sources.readers import read_table
 
-    folded = fold_job_log(read_table(spark, data_dir, "job_state"), read_table(spark, data_dir, "job_log"))
+    state = read_table(spark, data_dir, "job_state")
+    log = read_table(spark, data_dir, "job_log")
     db = work_database(spark)
     table = f"{db}.job_state"
-    ensure_job_table(spark, table)
-    catalog.write_partitions(folded.select("job_name", "stat", "checkpoint"), table, "overwrite")
+    ensure_job_table(spark, table, current_job_rows(state))
+    patched = log.select("job_name").distinct()
+    folded = fold_job_log(spark.table(table).join(patched, "job_name", "left_semi"), log)
+    touched = [(r.job_name,) for r in patched.collect()]
+    catalog.replace_partitions(
+        spark, table, ["job_name"], folded.select("job_name", "stat", "checkpoint"), touched
+    )
     return spark.table(table).select("job_name", "stat", "checkpoint")
