@@ -36,13 +36,16 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.checkpoint.dir", f"{scratch}/work")
         # Tables here have hundreds of tiny partitions on local disk: list them on
         # the driver instead of with a Spark job.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # No shared work folder configured: use a scratch one for the tests.
+        session.conf.set("spark.checkpoint.dir", f"{scratch}/work")
+        session.sparkContext.setCheckpointDir(f"{scratch}/work")
     yield session
     session.stop()
 
