@@ -77,9 +77,7 @@ def live_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_changes(spark: SparkSession, data_dir: str, job_name: str = STATUS_JOB) -> DataFrame:
     """Feed rows of batches strictly after the job's stored checkpoint."""
-    state = read_table(spark, data_dir, "job_state")
-    row = state.where(F.col("job_name") == F.lit(job_name)).agg(F.max("checkpoint").alias("c")).first()
-    return ch.pending(change_feed(spark, data_dir), FEED, row["c"])
+    return ch.pending(change_feed(spark, data_dir), FEED, job_checkpoint(spark, data_dir, job_name))
 
 
 def touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

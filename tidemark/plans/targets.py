@@ -201,11 +201,7 @@ def _one_batch_step(spark: SparkSession, data_dir: str, step: str) -> DataFrame:
     touched = [tuple(r) for r in changed.select("created").distinct().collect()]
     if not touched:
         return _read_target(spark, job)
-    stored = spark.table(job.target.name)
-    stored = stored.where(
-        F.col("created").isin([t[0] for t in touched if t[0] is not None])
-        | (F.col("created").isNull() & F.lit(any(t[0] is None for t in touched)))
-    )
+    stored = spark.table(job.target.name).where(catalog.in_partitions(TARGET_PARTITIONS, touched))
     if step == "replace":
         result = ups.select(*stored.columns)
     else:
