@@ -96,3 +96,19 @@ def test_hourly_counts_do_not_double_count_a_replay(spark, small):
         windows.fold_counts(spark, f"{db}.seen_changes", f"{db}.hourly_changes", micro)
     out = spark.table(f"{db}.hourly_changes").select("window_start", "op", "changes")
     assert_same(out, con, expected_sql("change_rate_windows"))
+
+
+def test_table_scope_stream_equals_batch(spark, small):
+    path, con = small
+    feed = pq.read_table(os.path.join(path, "change_feed.parquet"))
+    batches = feed.column("batch").to_pylist()
+    source = tempfile.mkdtemp(prefix="feed-files-")
+    write_part(feed.take([i for i, b in enumerate(batches) if b > "2024-05-01"]), source, "a.parquet")
+    write_part(feed.take([i for i, b in enumerate(batches) if b <= "2024-05-01"]), source, "b.parquet")
+    db = work_database(spark)
+    job = targets.status_sync_job(db, targets.TABLE_SCOPE)
+    stream = spark.readStream.schema(CHANGE_FEED).option("maxFilesPerTrigger", 1).parquet(source)
+    checkpoint = os.path.join(tempfile.mkdtemp(prefix="stream-ck-"), "ck")
+    stream_sync(spark, stream, job, f"{db}.landing", CHANGE_FEED, checkpoint)
+    out = spark.table(job.target.name).select(*targets.TARGET_COLUMNS)
+    assert_same(out, con, expected_sql("sync_table_scope"))
