@@ -135,10 +135,23 @@ def state_as_of(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_BATCH)
 def state_diff(
     spark: SparkSession, data_dir: str, old: str = SNAPSHOT_BATCH, new: str = FINAL_BATCH
 ) -> DataFrame:
-    """Rows added, removed or rewritten in the target between two batches."""
+    """Rows added, removed or rewritten in the target between two batches.
+
+    Both states come from one change set (each batch's versions do not depend on
+    other batches); each state's batch bound reaches the scan, so the older state
+    reads only its own batches.
+    """
     ident = ["key_1", "key_2", "created"]
-    a = state_as_of(spark, data_dir, old).alias("o")
-    b = state_as_of(spark, data_dir, new).alias("n")
+    ups, dels = change_set(change_feed(spark, data_dir), FEED, target_mapping(), APPLY)
+
+    def state(as_of: str) -> DataFrame:
+        upto = F.col(f"{APPLIED}.batch") <= F.lit(as_of)
+        return merge(
+            ups.where(upto), dels.where(upto), None, TARGET_KEYS, TARGET_PARTITIONS, APPLY
+        ).select(*TARGET_COLUMNS)
+
+    a = state(old).alias("o")
+    b = state(new).alias("n")
     joined = a.join(b, keys_match("o", "n", ident, True), "full_outer")
     in_old = F.col("o.change_id").isNotNull()
     in_new = F.col("n.change_id").isNotNull()
