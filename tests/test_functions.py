@@ -10,6 +10,7 @@ from tidemark.operators.merge import patch_by_key
 
 
 def test_split_packed_account(spark):
+    # account numbers made up for the test
     rows = [(10000001,), (12340056789,), (1234567,), (12345,), (21474836480000001,), (None,), (-12345678,)]
     df = spark.createDataFrame(rows, "packed long").select(
         "packed", packed_branch("packed").alias("branch"), packed_account("packed").alias("account")
@@ -25,6 +26,7 @@ def test_split_packed_account(spark):
 
 
 def test_slip_id_and_dates(spark):
+    # slips made up for the test; 2024-02-30 is a deliberately invalid date
     df = spark.createDataFrame(
         [(901, 1, 10000001, 1000, dt.date(2024, 1, 1), "2024-02-30"), (1, 2, 3, 4, None, "2024-02-29")],
         "bank int, product int, packed long, number long, registered date, text string",
