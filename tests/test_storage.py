@@ -200,3 +200,9 @@ def test_unpartitioned_target(spark):
     assert rows(spark, job.target.name) == [(1, "a", "p1"), (2, "b", "p2")]
     run_sync(spark, job, feed, checkpoint="b1")
     assert rows(spark, job.target.name) == [(2, "b", "p2")]
+
+
+def test_table_scan_reads_the_stored_rows(spark):
+    job = make_job(spark)
+    run_sync(spark, job, spark.createDataFrame([(1, "a", "p1", "I", 1, "b1")], FEED_SCHEMA))
+    assert [r.k for r in catalog.table_scan(spark, job.target.name).collect()] == ["a"]
