@@ -80,6 +80,7 @@ JOBS: dict[str, Job] = {
     "payment_keys_current": paykeys.payment_keys_current,
     "key_status_changes": paykeys.key_status_changes,
     "new_keys_monthly": paykeys.new_keys_monthly,
+    "payment_key_moves": paykeys.payment_key_moves,
     # streams
     "sync_stream": sync_streams.sync_stream,
     "group_sync_stream": sync_streams.group_sync_stream,

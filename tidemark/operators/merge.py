@@ -107,7 +107,6 @@ def merge(
     if upserts is not None:
         parts.append(upserts)
     if not parts:
-        # Deletes alone on an empty target leave it empty.
         raise ValueError("nothing to merge: give existing rows or upserts")
     columns = [c for c in parts[0].columns if c != APPLIED]
     rows = parts[0]

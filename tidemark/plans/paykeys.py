@@ -96,3 +96,35 @@ def new_keys_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.groupBy(
         month_start("_first.snapshot").alias("month"), F.col("_first.key_type").alias("key_type")
     ).agg(F.count(F.lit(1)).alias("new_keys"))
+
+
+def payment_key_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose owning account changes between consecutive snapshots they appear in.
+
+    A key's owner in a snapshot is the (branch, account) of its row there with the
+    greatest status, then registration time (NULL lowest), then branch and account,
+    the same choice as for its latest known row.  One row per key and snapshot whose
+    owner differs from the key's owner in its previous snapshot; a key's first
+    snapshot yields no row.  Owners are reduced to one per (key, snapshot) before
+    the window, so a key's window holds at most one row per snapshot.
+    """
+    owners = latest_rows(
+        keys(spark, data_dir),
+        ["key_value", "snapshot"],
+        newest_first("status", "registered_at", "branch", "account"),
+        ["key_value", "snapshot", "branch", "account"],
+    )
+    w = Window.partitionBy("key_value").orderBy("snapshot")
+    with_prev = owners.select(
+        "key_value",
+        "snapshot",
+        F.lag("branch").over(w).alias("old_branch"),
+        F.lag("account").over(w).alias("old_account"),
+        F.col("branch").alias("new_branch"),
+        F.col("account").alias("new_account"),
+        F.row_number().over(w).alias("_n"),
+    )
+    moved = ~F.col("old_branch").eqNullSafe(F.col("new_branch")) | ~F.col(
+        "old_account"
+    ).eqNullSafe(F.col("new_account"))
+    return with_prev.where((F.col("_n") > 1) & moved).drop("_n")
