@@ -108,8 +108,13 @@ def payment_key_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot yields no row.  Owners are reduced to one per (key, snapshot) before
     the window, so a key's window holds at most one row per snapshot.
     """
+    return owner_moves(keys(spark, data_dir))
+
+
+def owner_moves(snapshots: DataFrame) -> DataFrame:
+    """Owner changes of each key between consecutive snapshots (see payment_key_moves)."""
     owners = latest_rows(
-        keys(spark, data_dir),
+        snapshots,
         ["key_value", "snapshot"],
         newest_first("status", "registered_at", "branch", "account"),
         ["key_value", "snapshot", "branch", "account"],
