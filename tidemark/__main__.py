@@ -4,7 +4,9 @@
     python -m tidemark run sync_apply_deletes --data /data/cdc --output /data/out/target
     python -m tidemark run hot_keys --data /data/cdc --show 20
 
-``--output`` writes the job's result as Parquet; ``--show`` prints its first rows.
+``--output`` writes the job's result as Parquet; ``--show`` prints its first rows;
+``--explain`` prints the physical plan of the result (jobs that publish tables still
+publish them, and the plan shown is that of reading the published table back).
 Spark settings come from the usual places (``spark-submit --conf``, defaults files);
 jobs that publish tables need ``spark.checkpoint.dir`` on a cluster.
 """
@@ -24,6 +26,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder with one Parquet dataset per input table")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    run.add_argument(
+        "--explain", action="store_true", help="print the result's physical plan instead of running it"
+    )
     args = parser.parse_args(argv)
 
     from tidemark.jobs import JOBS
@@ -39,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data)
+    if args.explain:
+        result.explain("formatted")
+        return 0
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:

@@ -109,9 +109,10 @@ def _count_if(cond: Column) -> Column:
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch volumes by change type, distinct keys, repeats and late rows."""
     feed = change_feed(spark, data_dir)
-    per_change = feed.groupBy("change_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in ("batch", "op", "seq", "key_1", "key_2")],
+    # Copies of a change are identical rows, so grouping by the change's columns
+    # gives one group per change (a hash aggregation with a count per group).
+    per_change = feed.groupBy("change_id", "batch", "op", "seq", "key_1", "key_2").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     op = F.col("op")
     late = utc_date("seq") < F.date_sub(F.try_to_date("batch", "yyyy-MM-dd"), 1)
@@ -214,12 +215,17 @@ def misplaced_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEY_COUNT) -> DataFrame:
-    """The holders (key_1) with the most distinct changes, ranked."""
+    """The holders (key_1) with the most distinct changes, ranked.
+
+    The distinct count is planned as hash aggregations on (holder, change) and then
+    on holder, so a holder with a large share of the changes is spread by change
+    before it is counted; only the top rows of each task reach the final sort.
+    """
     counts = (
-        dedup_changes(change_feed(spark, data_dir).select("change_id", "key_1"))
+        change_feed(spark, data_dir)
         .where(F.col("key_1").isNotNull())
         .groupBy("key_1")
-        .agg(F.count(F.lit(1)).alias("changes"))
+        .agg(F.count_distinct("change_id").alias("changes"))
     )
     top_rows = counts.orderBy(F.col("changes").desc(), F.col("key_1").asc()).limit(top)
     w = Window.orderBy(F.col("changes").desc(), F.col("key_1").asc())
