@@ -104,3 +104,41 @@ def test_split_runs_equal_one_run(spark, raw, cut):
     assert sorted((r.change_id, r.source_batch) for r in whole.collect()) == sorted(
         (r.change_id, r.source_batch) for r in second.collect()
     )
+
+
+RANK_SCHEMA = "change_id long, k1 string, k2 string, op string, seq long, bucket long"
+rank_row = st.tuples(
+    values(["a", "b", None]),
+    values(["x", None]),
+    values(["I", "U", "D", None]),
+    st.one_of(st.none(), st.integers(0, 9)),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(rank_row, min_size=1, max_size=20), st.integers(1, 4))
+def test_bucketed_ranking_equals_one_window(spark, raw, width):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.changes import rank_versions
+
+    # repeated rows share a change id, as redelivered copies do
+    rows = [(i // 2 + 1 if i % 5 == 0 else i + 100, *r) for i, r in enumerate(raw)]
+    rows = [(cid, k1, k2, op, seq, None if seq is None else seq // width) for cid, k1, k2, op, seq in rows]
+    df = spark.createDataFrame(rows, RANK_SCHEMA)
+    feed = FeedSpec(keys=("k1", "k2"), seq="seq", tiebreak=("change_id",))
+    got = rank_versions(df, feed, bucket=F.col("bucket"))
+    expected = {}
+    live = [r for r in rows if r[3] is not None]
+    for key in {(r[1], r[2]) for r in live}:
+        mine = sorted(
+            (r for r in live if (r[1], r[2]) == key),
+            key=lambda r: (r[4] is not None, r[4] if r[4] is not None else 0, r[0]),
+            reverse=True,
+        )
+        for rank, r in enumerate(mine, 1):
+            expected.setdefault((r[0], r[1], r[2], r[4]), []).append(rank)
+    seen = {}
+    for r in got.collect():
+        seen.setdefault((r.change_id, r.k1, r.k2, r.seq), []).append(r.version_rank)
+    assert {k: sorted(v) for k, v in seen.items()} == {k: sorted(v) for k, v in expected.items()}
