@@ -67,9 +67,11 @@ def ensure_target(spark: SparkSession, job: SyncJob) -> None:
     catalog.ensure_table(spark, job.commit_log, COMMIT_LOG_SCHEMA)
 
 
-def _touched(
+def touched_partitions(
     spark: SparkSession, job: SyncJob, ups: DataFrame, dels: DataFrame | None
 ) -> list[tuple]:
+    """Target partitions a change set rewrites: where its upserts and tombstones land,
+    and with table scope also where the stored rows of its keys live."""
     parts = list(job.target.partitions)
     touched = ups.select(*parts)
     if dels is not None:
@@ -190,7 +192,7 @@ def _commit(
     if dels is not None:
         dels = dels.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = _touched(spark, job, ups, dels)
+        touched = touched_partitions(spark, job, ups, dels)
         stored = spark.table(job.target.name).where(catalog.in_partitions(job.target.partitions, touched))
         merged = merge(ups, dels, stored, job.target.keys, job.target.partitions, job.options)
         if stored.isEmpty() and not stage_only:
