@@ -15,9 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: ``near(rows)`` prepares a group and returns ``linked(i, others)``, which tells which
+#: The rows of a group, as one array for each column.
+Group = dict[str, np.ndarray]
+#: ``near(group)`` prepares a group and returns ``linked(i, others)``, which tells which
 #: of the row positions ``others`` link to row ``i``.
-Near = Callable[[pd.DataFrame], Callable[[int, np.ndarray], np.ndarray]]
+Near = Callable[[Group], Callable[[int, np.ndarray], np.ndarray]]
 
 
 def meeting_groups(rows: DataFrame, bucket: Sequence[str], node: str, max_rows: int) -> DataFrame:
@@ -40,28 +42,31 @@ def meeting_groups(rows: DataFrame, bucket: Sequence[str], node: str, max_rows:
     )
 
 
-def sorted_groups(batches: Iterable[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
+def sorted_groups(batches: Iterable[pd.DataFrame], keys: Sequence[str]) -> Iterator[Group]:
     """Cut sorted batches where a key changes; a group may span several batches."""
-    keys = list(keys)
-    held: list[pd.DataFrame] = []
+    held: list[Group] = []
+
+    def whole() -> Group:
+        return {name: np.concatenate([part[name] for part in held]) for name in held[0]} if len(held) > 1 else held[0]
+
     for batch in batches:
         if batch.empty:
             continue
-        columns = [batch[key].to_numpy() for key in keys]
+        columns = {name: batch[name].to_numpy() for name in batch.columns}
         changes = np.zeros(len(batch), dtype=bool)
-        for column in columns:
-            changes[1:] |= column[1:] != column[:-1]
-        if held and any(column[0] != held[-1][key].iloc[-1] for key, column in zip(keys, columns)):
-            yield pd.concat(held, ignore_index=True)
+        for key in keys:
+            changes[1:] |= columns[key][1:] != columns[key][:-1]
+        if held and any(columns[key][0] != held[-1][key][-1] for key in keys):
+            yield whole()
             held = []
         cuts = [0, *np.flatnonzero(changes).tolist(), len(batch)]
-        for start, end in zip(cuts[:-2], cuts[1:-1]):
-            part = batch.iloc[start:end]
-            yield pd.concat([*held, part], ignore_index=True) if held else part
-            held = []
-        held.append(batch.iloc[cuts[-2] :])
+        for start, end in zip(cuts, cuts[1:]):
+            held.append({name: column[start:end] for name, column in columns.items()})
+            if end < len(batch):
+                yield whole()
+                held = []
     if held:
-        yield pd.concat(held, ignore_index=True)
+        yield whole()
 
 
 def spanning_links(nodes: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list, list]:
@@ -95,7 +100,7 @@ def bucket_links(
         members: list = []
         roots: list = []
         for group in sorted_groups(batches, keys):
-            found = spanning_links(group[node].to_numpy(), near(group))
+            found = spanning_links(group[node], near(group))
             members.extend(found[0])
             roots.extend(found[1])
             if len(members) >= 50_000:

@@ -8,7 +8,6 @@ the places of its pair and updates the two neighbours of every place it changes.
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.bpe_files import SPLIT_PATTERN, read_ranks
 from tidemark.llm.workers import ship_file
 
-CACHED_CHUNKS = 400_000
-CHARACTERS_AT_ONCE = 8_000_000
+KNOWN_WORDS = 600_000
+CHARACTERS_AT_ONCE = 4_000_000
 
 
 class MergeReplay:
@@ -30,118 +29,110 @@ class MergeReplay:
     def __init__(self, content: bytes) -> None:
         self.ranks = read_ranks(content)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.letters = [self.ranks[bytes([value])] for value in range(256)]
+        self.letters = np.array([self.ranks[bytes([value])] for value in range(256)], dtype=np.int32)
         self.size = max(self.tokens) + 1
-        #: The token that two tokens make together, under ``left * size + right``.
-        self.merges: dict[int, int] = {}
+        made = []
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    self.merges[left * self.size + right] = rank
+                    made.append((left * self.size + right, rank))
+        #: Every pair of tokens that make another one together, in ascending order.
+        self.pairs, self.merged = np.array(sorted(made), dtype=np.int64).T.copy()
+        #: Tokens that can at once be part of a merge that comes before their own.
+        self.hasty = np.zeros(self.size, dtype=bool)
+        for part in (self.pairs // self.size, self.pairs % self.size):
+            self.hasty[part[self.merged < part]] = True
         self.words = regex.compile(SPLIT_PATTERN)
-        self.runs = re.compile(r"\s\s|^\s|\s\Z")
-        self.chunks: dict[str, bytes] = {}
-
-    def replay(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of every word."""
-        size, merges = self.size, self.merges
-        tokens: list[int] = []
-        after: list[int] = []
-        before: list[int] = []
-        for word in words:
-            start, end = len(tokens), len(tokens) + len(word)
-            tokens.extend(map(self.letters.__getitem__, word))
-            after.extend(range(start + 1, end + 1))
-            before.extend(range(start - 1, end - 1))
-            if word:
-                after[-1] = before[start] = -1
-        places: dict[int, list[int]] = {}
-        for at, follower in enumerate(after):
-            if follower >= 0:
-                merged = merges.get(tokens[at] * size + tokens[follower])
-                if merged is not None:
-                    places.setdefault(merged, []).append(at)
-        queue = list(places)
-        heapq.heapify(queue)
+        self.known: dict[str, bytes] = {}
+
+    def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the token that each pair makes, -1 for none."""
+        pairs = left.astype(np.int64) * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.merged[at], -1)
+
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of every word as packed 32-bit integers; no word may be empty.
+
+        Each word merges its pair of lowest rank first, the leftmost of equal ones.
+        """
+        data = np.frombuffer(b"".join(words), dtype=np.uint8)
+        ends = np.cumsum([len(word) for word in words], dtype=np.int64)
+        tokens = self.letters[data]
+        word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+        after = np.arange(1, len(data) + 1)
+        before = np.arange(-1, len(data) - 1)
+        after[ends - 1] = -1
+        before[np.concatenate(([0], ends[:-1]))[: len(words)]] = -1
+        #: What each place makes with the place after it.
+        makes = np.full(len(data), -1, dtype=np.int64)
+        places: dict[int, list[np.ndarray]] = {}
+        queue: list[int] = []
+
+        def enter(at: np.ndarray) -> None:
+            """Look up the pairs that start at some places and add them to the index."""
+            makes[at] = made = self._merge_of(tokens[at], tokens[after[at]])
+            at, made = at[made >= 0], made[made >= 0]
+            if len(at):
+                order = np.argsort(made, kind="stable")
+                at, made = at[order], made[order]
+                cuts = np.flatnonzero(np.diff(made)) + 1
+                for rank, own in zip(made[np.concatenate(([0], cuts))].tolist(), np.split(at, cuts)):
+                    if rank not in places:
+                        places[rank] = []
+                        heapq.heappush(queue, rank)
+                    places[rank].append(own)
+
+        enter(np.flatnonzero(after >= 0))
         while queue:
             rank = heapq.heappop(queue)
-            waiting = sorted(places.pop(rank, ()))
-            for count, at in enumerate(waiting, 1):
-                follower = after[at]
-                if follower < 0 or merges.get(tokens[at] * size + tokens[follower]) != rank:
-                    continue  # an earlier merge took one of the two
-                tokens[at] = rank
-                beyond = after[at] = after[follower]
-                after[follower] = tokens[follower] = -1
-                earlier = False
-                if beyond >= 0:
-                    before[beyond] = at
-                    merged = merges.get(rank * size + tokens[beyond])
-                    if merged is not None:
-                        if merged not in places:
-                            places[merged] = []
-                            heapq.heappush(queue, merged)
-                        places[merged].append(at)
-                        earlier = merged < rank
-                left = before[at]
-                if left >= 0:
-                    merged = merges.get(tokens[left] * size + rank)
-                    if merged is not None:
-                        if merged not in places:
-                            places[merged] = []
-                            heapq.heappush(queue, merged)
-                        places[merged].append(left)
-                        earlier = earlier or merged < rank
-                if earlier and count < len(waiting):
-                    # The new pair comes first; the other places of this one wait.
-                    places[rank] = waiting[count:]
-                    heapq.heappush(queue, rank)
-                    break
-        result, start = [], 0
-        for word in words:
-            end = start + len(word)
-            result.append([token for token in tokens[start:end] if token >= 0])
-            start = end
-        return result
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode chunks of text not met before, each distinct word once."""
-        if len(self.chunks) + len(chunks) > CACHED_CHUNKS:
-            self.chunks.clear()
-        cut = [[word.encode("utf-8") for word in self.words.findall(chunk)] for chunk in chunks]
-        ids: dict[bytes, list[int]] = {}
-        unknown = []
-        for word in {word for words in cut for word in words}:
-            if word in self.ranks:
-                ids[word] = [self.ranks[word]]
+            at = np.concatenate(places.pop(rank))
+            at = np.sort(at[makes[at] == rank])  # others lost a part to an earlier merge
+            if not len(at):
+                continue
+            at = at[np.concatenate(([True], at[1:] != at[:-1]))]
+            if self.hasty[rank]:
+                # The new token may have to merge again before the word's next such pair.
+                first = np.concatenate(([True], word[at[1:]] != word[at[:-1]]))
             else:
-                unknown.append(word)
-        ids.update(zip(unknown, self.replay(unknown)))
-        for chunk, words in zip(chunks, cut):
-            found = [token for word in words for token in ids[word]]
-            self.chunks[chunk] = np.array(found, dtype="<i4").tobytes()
+                # Of pairs that overlap in a row, every other one merges.
+                starts = np.concatenate(([True], after[at[:-1]] != at[1:]))
+                number = np.arange(len(at))
+                first = (number - np.maximum.accumulate(np.where(starts, number, 0))) % 2 == 0
+            if not first.all():
+                places[rank] = [at[~first]]
+                heapq.heappush(queue, rank)
+                at = at[first]
+            gone = after[at]
+            tokens[at] = rank
+            after[at] = beyond = after[gone]
+            tokens[gone] = makes[gone] = makes[at] = -1
+            before[beyond[beyond >= 0]] = at[beyond >= 0]
+            left = before[at]
+            enter(np.concatenate((at[beyond >= 0], left[left >= 0])))
+        kept = tokens >= 0
+        packed = tokens[kept].astype("<i4").tobytes()
+        cuts = [0, *(4 * np.cumsum(kept)[ends - 1]).tolist()] if words else [0]
+        return [packed[start:end] for start, end in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words not met before."""
+        data = [word.encode("utf-8") for word in words]
+        whole = [self.ranks.get(word) for word in data]
+        replayed = iter(self.replay([word for word, rank in zip(data, whole) if rank is None]))
+        for word, rank in zip(words, whole):
+            self.known[word] = next(replayed) if rank is None else rank.to_bytes(4, "little")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of every text as packed 32-bit integers.
-
-        A single space between other characters always starts a word, so texts are cut
-        there and each distinct chunk is encoded once; texts with other white space
-        runs are cut into words directly.
-        """
-        split = []
-        for text in texts:
-            if self.runs.search(text):
-                split.append(self.words.findall(text))
-            else:
-                first, *others = text.split(" ")
-                split.append([first, *[" " + chunk for chunk in others]] if text else [])
-        new = {chunk for chunks in split for chunk in chunks if chunk not in self.chunks}
-        if len(self.chunks) + len(new) > CACHED_CHUNKS:
-            new = {chunk for chunks in split for chunk in chunks}
-        if new:
-            self._learn(list(new))
-        return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
+        """Token ids of every text as packed 32-bit integers."""
+        split = [self.words.findall(text) for text in texts]
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = set().union(*split)
+        self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -182,7 +173,7 @@ def bpe_coder(
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = (row.values for row in batch)
-            texts = [b"" if ids is None else coder.get().decode(ids.to_pylist()) for ids in rows]
+            texts = [b"" if ids is None else coder.get().decode(ids.to_numpy().tolist()) for ids in rows]
             yield pa.array(texts, pa.binary())
 
     # Not collapsed with its uses: the ids are computed once, wherever they are used.

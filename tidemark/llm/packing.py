@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import saved
 from tidemark.llm.workers import ship_file
 
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 800_000
 TEXTS_AT_ONCE = 500
+MARK = "\u241e"
 
 
 class ChunkEncoder:
@@ -42,23 +43,40 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(content.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True
         self.other = re.compile(r"[^\t-\r -~\xa0-\u024f]")
+        self.points = re.compile(r"(?<=[^\W_])\.(?=\s)")
+        self.commas = re.compile(r"(?<=[^\W_]),(?=\s)")
         self.chunks: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
+        self.mark = self._ids(MARK)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def _split(self, text: str) -> list[str]:
+        """The parts between white space; a point or comma that ends a word is its own part,
+        as it is for the vocabulary, so that fewer parts are distinct."""
+        return self.commas.sub(" ,", self.points.sub(" .", text)).split()
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks together, parted by a sign that no chunk can hold."""
+        for first in range(0, len(chunks), 20_000):
+            part = chunks[first : first + 20_000]
+            ids = self._ids(f" {MARK} ".join([*part, ""]))
+            ends = np.flatnonzero(ids == self.mark[0])
+            starts = np.concatenate(([0], ends[:-1] + len(self.mark)))
+            packed = ids.tobytes()
+            for chunk, start, end in zip(part, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
+                self.chunks[chunk] = packed[start:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text as packed unsigned 32-bit integers."""
-        split = [None if self.other.search(text) else text.lower().split() for text in texts]
+        split = [None if self.other.search(text) else self._split(text.lower()) for text in texts]
         new = {chunk for chunks in split for chunk in chunks or () if chunk not in self.chunks}
         if len(self.chunks) + len(new) > CACHED_CHUNKS:
             self.chunks.clear()
             new = {chunk for chunks in split for chunk in chunks or ()}
-        names = list(new)
-        self.chunks.update(zip(names, self._ids(names)))
+        self._learn(list(new))
         return [
-            self._ids([text])[0] if chunks is None else b"".join(map(self.chunks.__getitem__, chunks))
+            self._ids(text).tobytes() if chunks is None else b"".join(map(self.chunks.__getitem__, chunks))
             for text, chunks in zip(texts, split)
         ]
 

@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.buckets import bucket_links
+from tidemark.llm.buckets import Group, bucket_links
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import word_bounds
 from tidemark.llm.tables import saved
@@ -61,8 +60,8 @@ def fingerprint(size: int = 3) -> Callable[[Column], Column]:
 
 
 def _near(bits: int) -> Callable:
-    def near(group: pd.DataFrame) -> Callable[[int, np.ndarray], np.ndarray]:
-        values = group["fingerprint"].to_numpy()
+    def near(group: Group) -> Callable[[int, np.ndarray], np.ndarray]:
+        values = group["fingerprint"]
 
         def linked(at: int, others: np.ndarray) -> np.ndarray:
             differing = values[others] ^ values[at]

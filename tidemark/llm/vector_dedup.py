@@ -9,7 +9,7 @@ leaves are small.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,8 +106,8 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _unit(values: pd.Series) -> np.ndarray:
-    rows = np.stack(values.to_numpy()).astype(np.float64)
+def _unit(values: Iterable[np.ndarray]) -> np.ndarray:
+    rows = np.stack(list(values)).astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -158,8 +158,8 @@ def vector_groups(
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(batches, keys):
             own = _unit(group["vector"])
-            nodes = group["node"].to_numpy()
-            seed = np.random.default_rng([plan.seed, int(group["tree"].iloc[0])])
+            nodes = group["node"]
+            seed = np.random.default_rng([plan.seed, int(group["tree"][0])])
             pairs = nodes[close_pairs(own, least, plan.leaf_rows, margin, seed)]
             for start in range(0, len(pairs), 100_000):
                 part = np.sort(pairs[start : start + 100_000], axis=1)
