@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
@@ -59,3 +61,32 @@ def shingle_hashes(text: str | None, size: int = 5) -> np.ndarray:
             span = min(size, len(starts))
             parts.append(slice_hashes(data, starts[: len(starts) - span + 1], ends[span - 1 :]))
     return np.concatenate(parts) if parts else np.empty(0, dtype=np.uint64)
+
+
+def line_hashes(lines: list[str], size: int, least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For every line of ``least`` words or more its number and shingle hashes, as
+    ``shingle_hashes`` gives them, computed for many lines at once."""
+    held: list[tuple[int, int, int]] = []  # line, first word, words
+    words: list[str] = []
+
+    def hashed() -> Iterator[tuple[int, np.ndarray]]:
+        data = " ".join(words).encode("utf-8", "surrogatepass")
+        starts, ends = word_bounds(data)
+        hashes = slice_hashes(data, starts[: len(starts) - size + 1], ends[size - 1 :])
+        for number, first, count in held:
+            yield number, hashes[first : first + count - size + 1]
+
+    for number, line in enumerate(lines):
+        if len(line) < 2 * least - 1:
+            continue
+        own = line.lower().split()
+        if len(own) > WORDS_AT_ONCE:
+            yield number, shingle_hashes(line, size)
+        elif len(own) >= max(size, least):
+            held.append((number, len(words), len(own)))
+            words += own
+            if len(words) > WORDS_AT_ONCE:
+                yield from hashed()
+                held, words = [], []
+    if held:
+        yield from hashed()
