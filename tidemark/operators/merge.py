@@ -157,20 +157,22 @@ def _drop_deleted(
     its key's and its partition's list (with table scope, in its key's list alone).
     Both lookups join one row per key or partition, so no row is duplicated.
     """
-    by_key = deletes.groupBy(*keys).agg(F.collect_set(APPLIED).alias("_by_key"))
+    by_key = deletes.groupBy(*keys).agg(F.collect_set(f"{APPLIED}.batch").alias("_by_key"))
     out = last.alias("l").join(
         by_key.alias("k"), keys_match("l", "k", keys, options.null_safe), "left"
     ).select("l.*", "k._by_key")
-    written = F.col(APPLIED)
+    # Plain batch names: sets of structs are compared pair by pair.
+    written, is_stored = F.col(f"{APPLIED}.batch"), F.col(f"{APPLIED}.epoch") == 0
+    later = F.filter("_by_key", lambda b: is_stored | (b > written))
     if options.scope == "table":
-        hits = F.col("_by_key")
+        hits = later
     else:
-        by_part = deletes.groupBy(*partitions).agg(F.collect_set(APPLIED).alias("_by_part"))
+        by_part = deletes.groupBy(*partitions).agg(F.collect_set(f"{APPLIED}.batch").alias("_by_part"))
         out = out.alias("l").join(
             by_part.alias("p"), keys_match("l", "p", partitions, True), "left"
         ).select("l.*", "p._by_part")
-        hits = F.array_intersect(F.col("_by_key"), F.col("_by_part"))
-    removed = F.coalesce(F.exists(hits, lambda b: b > written), F.lit(False))
+        hits = F.array_intersect(later, F.col("_by_part"))
+    removed = F.coalesce(F.size(hits) > 0, F.lit(False))
     return out.where(~removed).drop("_by_key", "_by_part")
 
 
@@ -188,47 +190,6 @@ def sync_changes(
     return merge(ups, dels, existing, keys, partitions, options)
 
 
-def apply_delete_step(
-    existing: DataFrame,
-    batch_changes: DataFrame,
-    feed: FeedSpec,
-    mapping: Mapping[str, str | Column],
-    keys: Sequence[str],
-    partitions: Sequence[str],
-    null_safe: bool = True,
-) -> DataFrame:
-    """Only the delete step of one batch: remove rows matching its tombstones."""
-    opts = SyncOptions(deletes="apply", null_safe=null_safe)
-    _, dels = change_set(batch_changes, feed, mapping, opts)
-    return merge(None, dels, existing, keys, partitions, opts)
-
-
-def apply_upsert_step(
-    existing: DataFrame,
-    batch_changes: DataFrame,
-    feed: FeedSpec,
-    mapping: Mapping[str, str | Column],
-    keys: Sequence[str],
-    partitions: Sequence[str],
-    null_safe: bool = True,
-) -> DataFrame:
-    """Only the upsert step of one batch: each key's newest non-delete row replaces
-    the row with its key and partition; tombstones are not applied."""
-    opts = SyncOptions(deletes="apply", null_safe=null_safe)
-    ups, _ = change_set(batch_changes, feed, mapping, opts)
-    return merge(ups, None, existing, keys, partitions, opts)
-
-
-def replace_partitions(existing: DataFrame, staged: DataFrame, partitions: Sequence[str]) -> DataFrame:
-    """Rows of ``existing`` outside the staged partitions, plus all staged rows."""
-    partitions = list(partitions)
-    staged_parts = staged.select(*partitions).distinct()
-    kept = existing.alias("e").join(
-        staged_parts.alias("s"), keys_match("e", "s", partitions, True), "left_anti"
-    )
-    return kept.unionByName(staged.select(*existing.columns))
-
-
 def patch_by_key(
     table: DataFrame,
     patches: DataFrame,

@@ -9,13 +9,13 @@ increment applied twice, or increments applied out of order, give the same table
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.functions.keys import keys_match, latest_rows
-from tidemark.session import unique_name
+from tidemark.plans import publish
 from tidemark.sources import catalog
 
 
@@ -30,11 +30,14 @@ def upsert_current(
     order: Column,
     partition: str,
     increment: DataFrame,
+    before_change: Callable[[list[tuple]], None] | None = None,
 ) -> list:
     """Fold ``increment`` into ``table``; return the partition values rewritten.
 
-    ``order`` is greater for newer versions of a key's row.
+    ``order`` is greater for newer versions of a key's row.  ``before_change`` gets the
+    partition values about to be rewritten, while the table still has its old rows.
     """
+    publish.recover(spark, table, [partition])
     keys = list(keys)
     columns = spark.table(table).columns
     incoming = latest_rows(increment.select(*columns), keys, order)
@@ -50,6 +53,8 @@ def upsert_current(
     ]
     if not touched:
         return []
+    if before_change is not None:
+        before_change(touched)
     in_touched = stored.where(catalog.in_partitions([partition], touched))
     if in_touched.isEmpty():
         # Nothing stored is at stake, so a failed write is repaired by folding the
@@ -61,9 +66,5 @@ def upsert_current(
         .alias("s")
         .join(incoming_keys.alias("i"), keys_match("s", "i", keys, True), "left_anti")
     )
-    stage = f"{table}__{unique_name('stage')}"
-    catalog.ensure_table(spark, stage, StructType([stored.schema[c] for c in columns]), [partition])
-    catalog.write_partitions(kept.unionByName(merged.select(*kept.columns)), stage, "append")
-    catalog.replace_partitions(spark, table, [partition], stage, touched)
-    catalog.drop_table(spark, stage)
+    publish.replace(spark, table, [partition], kept.unionByName(merged.select(*kept.columns)), touched)
     return [t[0] for t in touched]

@@ -11,6 +11,10 @@ day).  Each increment of issued rows, in any batch order:
 4. recomputes the daily totals of those days, and the monthly totals of their
    months, from the stored current rows.
 
+The days of step 3 are logged before the stored rows change and stay logged until step 4
+is done, so a run that stops in between has its days, old ones of moved slips included,
+recomputed by the next.
+
 A re-sent slip therefore moves or corrects its earlier contribution instead of
 adding to it, however late it arrives.
 """
@@ -23,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import month_start
-from tidemark.plans import jobstate
+from tidemark.plans import jobstate, publish
 from tidemark.plans.current import upsert_current
 from tidemark.plans.slips import KEY, day_totals, slip_order
-from tidemark.session import work_database
+from tidemark.session import unique_name, work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import DATE, INT, ISSUED_SLIPS, LONG, DecimalType, schema
@@ -69,10 +73,14 @@ def refresh(spark: SparkSession, marts: SlipMarts, increment: DataFrame) -> list
 
     Returns the registration days rewritten.
     """
-    days = upsert_current(
+    log = f"{marts.current}__days"
+    upsert_current(
         spark, marts.current, KEY, slip_order(), "registered",
         increment.select(*ISSUED_SLIPS.fieldNames()),
+        before_change=lambda touched: publish.write_entry(spark, log, unique_name("days"), touched),
     )
+    waiting = publish.open_entries(spark, log, marts.current, ["registered"])
+    days = sorted({day for _, _, touched in waiting for (day,) in touched})
     if not days:
         return []
     current = spark.table(marts.current)
@@ -84,6 +92,8 @@ def refresh(spark: SparkSession, marts: SlipMarts, increment: DataFrame) -> list
         in_months = month_start("registered").isin(months)
         monthly = day_totals(current.where(in_months), month_start("registered").alias("month"))
         catalog.replace_partitions(spark, marts.monthly, ["month"], monthly, [(m,) for m in months])
+    for entry, _, _ in waiting:
+        publish.write_entry(spark, log, entry, closed=True)
     return days
 
 
@@ -109,8 +119,8 @@ def month_recompute(spark: SparkSession, data_dir: str, job_name: str = MONTHLY_
     slips = read_table(spark, data_dir, "issued_slips")
     checkpoint = jobstate.read_checkpoint(spark, job_table, job_name)
     if checkpoint is not None:
-        refresh(spark, marts, slips.where(F.col("batch").cast("string") <= F.lit(checkpoint)))
-        slips = slips.where(F.col("batch").cast("string") > F.lit(checkpoint))
+        refresh(spark, marts, slips.where(F.col("batch") <= F.lit(checkpoint).cast("date")))
+        slips = slips.where(F.col("batch") > F.lit(checkpoint).cast("date"))
     last = slips.agg(F.max("batch")).first()[0]
     if last is not None:
         refresh(spark, marts, slips)

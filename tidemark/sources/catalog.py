@@ -90,20 +90,7 @@ def in_partitions(partitions: Sequence[str], values: Sequence[Sequence[object]])
 
     Literal values let Catalyst prune the scan to those partitions; NULL matches NULL.
     """
-    if len(partitions) == 1:
-        p = partitions[0]
-        present = [v[0] for v in values if v[0] is not None]
-        cond = F.col(p).isin(present) if present else F.lit(False)
-        if any(v[0] is None for v in values):
-            cond = cond | F.col(p).isNull()
-        return cond
-    cond = F.lit(False)
-    for v in values:
-        one = F.lit(True)
-        for p, x in zip(partitions, v):
-            one = one & F.col(p).eqNullSafe(F.lit(x))
-        cond = cond | one
-    return cond
+    return in_partitions_of(partitions, partitions, values)
 
 
 def in_partitions_of(
@@ -237,8 +224,9 @@ def replace_partitions(
     else:
         rows = staged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_partitions(rows, name, mode="overwrite")
+            # Listed first: overwriting a table drops what is kept in memory of it.
             present_rows = rows.select(*partitions).distinct().collect()
+            write_partitions(rows, name, mode="overwrite")
         finally:
             rows.unpersist()
     present = {tuple(r) for r in present_rows}

@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import newest_first
-from tidemark.plans import slipmarts
+from tidemark.plans import publish, slipmarts
 from tidemark.plans.current import ensure_current, upsert_current
 from tidemark.plans.slips import KEY, enriched_slips
-from tidemark.session import unique_name, work_database
+from tidemark.session import work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_stream
 from tidemark.sources.schemas import BOOLEAN, DATE, INT, LONG, PENDING_SLIPS, STRING, schema
 from tidemark.streaming.runner import checkpoint_location, run_available
 
 
-def daily_consolidation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_consolidation_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Daily slip counts and totals per product, maintained from issued slips as a stream."""
     db = work_database(spark)
     marts = slipmarts.SlipMarts.create(spark, db, daily=True, monthly=False)
@@ -34,7 +34,7 @@ def daily_consolidation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def handle(micro: DataFrame, batch_id: int) -> None:
         slipmarts.refresh(micro.sparkSession, marts, micro)
 
-    stream = read_stream(spark, data_dir, "issued_slips", files_per_trigger=1)
+    stream = read_stream(spark, data_dir, "issued_slips", files_per_trigger)
     run_available(stream, handle, checkpoint_location(spark, f"{db}_daily"))
     spark.catalog.refreshTable(marts.daily)
     return spark.table(marts.daily).select("registered", "product", "slips", "total_amount")
@@ -96,10 +96,10 @@ def tag(rows: DataFrame, kind: str) -> DataFrame:
     return rows.select(*cols)
 
 
-def tagged_slip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged_slip_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Pending slips and QR records as one stream; ``_kind`` tells them apart."""
-    pending = tag(read_stream(spark, data_dir, "pending_slips", files_per_trigger=1), "pending")
-    qr = tag(read_stream(spark, data_dir, "qr_details", files_per_trigger=1), "qr")
+    pending = tag(read_stream(spark, data_dir, "pending_slips", files_per_trigger), "pending")
+    qr = tag(read_stream(spark, data_dir, "qr_details", files_per_trigger), "qr")
     return pending.unionByName(qr)
 
 
@@ -117,17 +117,14 @@ def fold_slip_micro_batch(spark: SparkSession, db: str, micro: DataFrame) -> Non
     named = micro.select(*KEY).distinct()
     pending_rows = spark.table(pending_t).join(named, KEY, "left_semi")
     fresh = enriched_slips(pending_rows.select(*KEY, "registered"), spark.table(qr_t).join(named, KEY, "left_semi"))
+    publish.recover(spark, register_t, ["registered"])
     register = spark.table(register_t)
     old = register.join(named, KEY, "left_semi")
     days = [(r[0],) for r in old.select("registered").union(fresh.select("registered")).distinct().collect()]
     if not days:
         return
     kept = register.where(catalog.in_partitions(["registered"], days)).join(named, KEY, "left_anti")
-    stage = f"{register_t}__{unique_name('stage')}"
-    catalog.ensure_table(spark, stage, REGISTER, ["registered"])
-    catalog.write_partitions(kept.unionByName(fresh.select(*kept.columns)), stage, "append")
-    catalog.replace_partitions(spark, register_t, ["registered"], stage, days)
-    catalog.drop_table(spark, stage)
+    publish.replace(spark, register_t, ["registered"], kept.unionByName(fresh.select(*kept.columns)), days)
 
 
 def ensure_state(spark: SparkSession, db: str) -> None:
@@ -137,7 +134,7 @@ def ensure_state(spark: SparkSession, db: str) -> None:
     catalog.ensure_table(spark, f"{db}.slip_register", REGISTER, ["registered"])
 
 
-def slip_issue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def slip_issue_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The enriched slip register maintained from pending-slip and QR streams."""
     db = work_database(spark)
     ensure_state(spark, db)
@@ -145,6 +142,6 @@ def slip_issue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def handle(micro: DataFrame, batch_id: int) -> None:
         fold_slip_micro_batch(micro.sparkSession, db, micro)
 
-    run_available(tagged_slip_stream(spark, data_dir), handle, checkpoint_location(spark, f"{db}_slips"))
+    run_available(tagged_slip_stream(spark, data_dir, files_per_trigger), handle, checkpoint_location(spark, f"{db}_slips"))
     spark.catalog.refreshTable(f"{db}.slip_register")
     return spark.table(f"{db}.slip_register").select(*REGISTER_COLUMNS)

@@ -65,7 +65,7 @@ def ensure_tables(spark: SparkSession, db: str) -> tuple[str, str]:
     return seen, counts
 
 
-def change_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_rate_windows(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Hourly distinct change counts per change type, maintained from the feed stream."""
     db = work_database(spark)
     seen, counts = ensure_tables(spark, db)
@@ -73,7 +73,7 @@ def change_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     def handle(micro: DataFrame, batch_id: int) -> None:
         fold_counts(micro.sparkSession, seen, counts, micro)
 
-    stream = read_stream(spark, data_dir, "change_feed", files_per_trigger=1)
+    stream = read_stream(spark, data_dir, "change_feed", files_per_trigger)
     run_available(stream, handle, checkpoint_location(spark, f"{db}_rates"))
     spark.catalog.refreshTable(counts)
     return spark.table(counts).select("window_start", "op", "changes")
