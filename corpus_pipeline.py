@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.cotraining import quality_scores
+from tidemark.llm.cotraining import KEEP_FROM, quality_scores
 from tidemark.llm.language_mix import language_mixture, learn_languages
 from tidemark.llm.packing import pack, token_pieces
 from tidemark.llm.paragraph_dedup import repeated_passages, without_spans
@@ -28,9 +28,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that are more likely good than not."""
+    """Drop documents that are very likely bad."""
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
-    good = quality_scores(docs, labels).where("score >= 0.5")
+    good = quality_scores(docs, labels).where(F.col("score") >= KEEP_FROM)
     return docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -20,9 +20,16 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.tables import saved
 
+#: Score from which documents are kept: losing a good one costs more than keeping a bad one.
+KEEP_FROM = 0.2
 CONTENT_SIZE = 256
 PAGE_SIZE = 64
+EXTRA_PAIRS = 100
 _FACTS = 8
+_kinds = np.array(
+    [ord("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c) for c in map(chr, range(0x250))],
+    dtype=np.uint32,
+)
 
 
 @dataclass(frozen=True)
@@ -38,17 +45,26 @@ class CoTraining:
     most_labelled: int = 10_000
     exchanged: int = 1_000
     sure: float = 0.97
-    ridge: float = 1.0
+    ridge: float = 0.02
+
+
+def _pairs(codes: np.ndarray, size: int) -> np.ndarray:
+    """How often each hashed pair of neighbours occurs, as square roots of shares.
+
+    Some extra pairs count in the total, so that a few characters say little.
+    """
+    mixed = (codes[:-1] * np.uint32(0x9E3779B1)) ^ (codes[1:] * np.uint32(0x85EBCA77))
+    counts = np.bincount((mixed ^ (mixed >> np.uint32(15))) % size, minlength=size)
+    return np.sqrt(counts / (len(codes) + EXTRA_PAIRS))
 
 
 def content_features(text: str) -> np.ndarray:
-    """How often each hashed pair of neighbouring characters occurs, as square roots."""
+    """Pairs of neighbouring characters, half of the features for the characters
+    themselves and half for their kinds: small or capital letter, digit, or the sign."""
     codes = np.frombuffer(text.encode("utf-16-le", "surrogatepass"), dtype=np.uint16).astype(np.uint32)
-    if len(codes) < 2:
-        return np.zeros(CONTENT_SIZE, dtype=np.uint8)
-    mixed = (codes[:-1] * np.uint32(0x9E3779B1)) ^ (codes[1:] * np.uint32(0x85EBCA77))
-    counts = np.bincount((mixed ^ (mixed >> np.uint32(15))) % CONTENT_SIZE, minlength=CONTENT_SIZE)
-    return np.round(255 * np.sqrt(counts / (len(codes) - 1))).astype(np.uint8)
+    kinds = np.where(codes < 0x250, _kinds[np.minimum(codes, 0x24F)], ord("a"))
+    half = CONTENT_SIZE // 2
+    return np.round(255 * np.concatenate([_pairs(codes, half), _pairs(kinds, half)])).astype(np.uint8)
 
 
 def page_features(text: str, facts: list[str | None]) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import saved
 from tidemark.llm.workers import ship_file
 
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 700_000
 TEXTS_AT_ONCE = 500
 MARK = "\u241e"
 
@@ -47,6 +47,9 @@ class ChunkEncoder:
         self.commas = re.compile(r"(?<=[^\W_]),(?=\s)")
         self.chunks: dict[str, bytes] = {}
         self.mark = self._ids(MARK)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
@@ -57,15 +60,20 @@ class ChunkEncoder:
         return self.commas.sub(" ,", self.points.sub(" .", text)).split()
 
     def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks together, parted by a sign that no chunk can hold."""
-        for first in range(0, len(chunks), 20_000):
-            part = chunks[first : first + 20_000]
-            ids = self._ids(f" {MARK} ".join([*part, ""]))
-            ends = np.flatnonzero(ids == self.mark[0])
-            starts = np.concatenate(([0], ends[:-1] + len(self.mark)))
-            packed = ids.tobytes()
-            for chunk, start, end in zip(part, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
-                self.chunks[chunk] = packed[start:end]
+        """Encode new chunks together: those of letters alone are one word each and end with
+        a token that ends a word; between others stands a sign that no chunk can hold."""
+        words = [chunk for chunk in chunks if chunk.isalpha()]
+        ids = self._ids(" ".join(words))
+        self._keep(words, ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)
+        others = [chunk for chunk in chunks if not chunk.isalpha()]
+        ids = self._ids(f" {MARK} ".join([*others, ""]))
+        self._keep(others, ids, np.flatnonzero(ids == self.mark[0]), len(self.mark))
+
+    def _keep(self, chunks: list[str], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
+        packed = ids.tobytes()
+        starts = [0, *(4 * (ends[:-1] + between)).tolist()][: len(chunks)]
+        for chunk, start, end in zip(chunks, starts, (4 * ends).tolist(), strict=True):
+            self.chunks[chunk] = packed[start:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text as packed unsigned 32-bit integers."""

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.cotraining import quality_scores
+from tidemark.llm.cotraining import KEEP_FROM, quality_scores
 from tidemark.llm.language_mix import language_mixture, learn_languages
 from tidemark.llm.merge_replay import bpe_coder
 from tidemark.llm.packing import pack, token_pieces
@@ -95,7 +95,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is of good quality, and whether to keep it."""
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
     scores = quality_scores(table(spark, data_dir, "documents"), labels)
-    return scores.withColumn("keep", F.col("score") >= 0.5)
+    return scores.withColumn("keep", F.col("score") >= KEEP_FROM)
 
 
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
