@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "sync_restart": targets.sync_restart,
     "sync_progress": targets.sync_progress,
     "state_as_of": targets.state_as_of,
+    "target_history": targets.target_history,
     "state_diff": targets.state_diff,
     "status_counts_current": targets.status_counts_current,
     "target_partitions": targets.target_partitions,
@@ -63,6 +64,7 @@ JOBS: dict[str, Job] = {
     "issued_slips_current": slips.issued_slips_current,
     "daily_consolidation": slipmarts.daily_consolidation,
     "month_recompute": slipmarts.month_recompute,
+    "account_month_mart": slipmarts.account_month_mart,
     "split_packed_id": slips.split_packed_id,
     "slip_id_audit": slips.slip_id_audit,
     "qr_coverage_daily": slips.qr_coverage_daily,

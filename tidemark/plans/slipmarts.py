@@ -26,10 +26,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import month_start
+from tidemark.functions.columns import month_start, packed_account, packed_branch
 from tidemark.plans import jobstate, publish
 from tidemark.plans.current import upsert_current
-from tidemark.plans.slips import KEY, day_totals, slip_order
+from tidemark.plans.paykeys import month_end_active
+from tidemark.plans.slips import KEY, current_slips, day_totals, slip_order
 from tidemark.session import unique_name, work_database
 from tidemark.sources import catalog
 from tidemark.sources.readers import read_table
@@ -42,6 +43,9 @@ DAILY_SCHEMA = schema(
     ("registered", DATE),
 )
 MONTHLY_SCHEMA = schema(("slips", LONG), ("total_amount", DecimalType(25, 2)), ("month", DATE))
+ACCOUNT_SCHEMA = schema(
+    ("branch", INT), ("account", INT), ("slips", LONG), ("total_amount", DecimalType(25, 2)), ("active_keys", LONG), ("month", DATE)
+)
 MONTHLY_JOB = "monthly_slip_totals"
 
 
@@ -126,3 +130,27 @@ def month_recompute(spark: SparkSession, data_dir: str, job_name: str = MONTHLY_
         refresh(spark, marts, slips)
         jobstate.patch_job(spark, job_table, job_name, checkpoint=last.isoformat())
     return spark.table(marts.monthly).select("month", "slips", "total_amount")
+
+
+def account_months(slips: DataFrame, keys: DataFrame) -> DataFrame:
+    """Current slips and month-end active keys per month, branch and account.
+
+    Both sides are totalled per account first, so a busy account joins as one row.
+    Slips without a branch have rows of their own and meet no key.
+    """
+    group = ["month", "branch", "account"]
+    place = [month_start("registered"), packed_branch("packed_account"), packed_account("packed_account")]
+    totals = slips.groupBy(*[column.alias(name) for column, name in zip(place, group)]).agg(
+        F.count(F.lit(1)).alias("slips"), F.sum("amount").cast("decimal(25,2)").alias("total_amount")
+    )
+    active = keys.groupBy(*group).agg(F.count(F.lit(1)).alias("active_keys"))
+    return totals.join(active, group, "full").fillna(0, ["slips", "active_keys"]).select(*group, "slips", "total_amount", "active_keys")
+
+
+def account_month_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slips and active payment keys per account and month, stored by month."""
+    name = f"{work_database(spark)}.account_months"
+    catalog.ensure_table(spark, name, ACCOUNT_SCHEMA, ["month"])
+    slips = current_slips(read_table(spark, data_dir, "issued_slips"))
+    catalog.write_partitions(account_months(slips, month_end_active(spark, data_dir)), name, "overwrite")
+    return spark.table(name).select("month", "branch", "account", "slips", "total_amount", "active_keys")

@@ -272,19 +272,10 @@ def sync_restart(spark: SparkSession, data_dir: str, job_name: str = CASCADE_JOB
     return _read_target(spark, job)
 
 
-def sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each batch: target size, and the batch's tombstones, upserts and partitions.
-
-    Each upsert row lives from its batch until the first later batch that removes
-    it: the next upsert of its key and partition, or the next batch holding a
-    tombstone of its key and one naming its partition.  Target size after a batch is
-    then a running sum of +1/-1 events, computed without replaying the feed per batch.
-    """
-    feed = change_feed(spark, data_dir)
-    ups, dels = change_set(feed, FEED, target_mapping(), APPLY)
-    group = ["key_1", "key_2", "created"]
-    ups = ups.withColumn("_b", F.col(f"{APPLIED}.batch"))
-    by_group = Window.partitionBy(*group).orderBy("_b")
+def _row_lives(ups: DataFrame, dels: DataFrame) -> DataFrame:
+    """Upsert rows with the first later batches that replace (``_next_upsert``) and
+    delete (``_next_delete``) them."""
+    by_group = Window.partitionBy("key_1", "key_2", "created").orderBy("_b")
     lives = ups.withColumn("_next_upsert", F.lead("_b").over(by_group))
 
     # Batches deleting each key, and batches whose tombstones name each partition:
@@ -300,10 +291,36 @@ def sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     later_kills = F.filter(
         F.array_intersect(F.col("k._by_key"), F.col("p._by_part")), lambda b: b > F.col("u._b")
     )
-    ends = looked_up.select(
-        F.col("u._b").alias("_b"),
-        F.least(F.col("u._next_upsert"), F.array_min(later_kills)).alias("_end"),
+    return looked_up.select("u.*", F.array_min(later_kills).alias("_next_delete"))
+
+
+def target_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row the delete-honouring target ever held, with the batch that wrote it, the
+    batch that ended it, and whether a delete or a newer row did."""
+    ups, dels = change_set(change_feed(spark, data_dir), FEED, target_mapping(), APPLY)
+    lives = _row_lives(ups.withColumn("_b", F.col(f"{APPLIED}.batch")), dels)
+    end = F.least("_next_upsert", "_next_delete")
+    by_delete = F.col("_next_delete") == end  # a batch's deletes run before its upserts
+    return lives.select(
+        "change_id", "key_1", "key_2", "status", "created",
+        F.col("_b").alias("valid_from"),
+        end.alias("valid_to"),
+        F.when(by_delete, "delete").when(end.isNotNull(), "upsert").alias("ended_by"),
     )
+
+
+def sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each batch: target size, and the batch's tombstones, upserts and partitions.
+
+    Each upsert row lives from its batch until the first later batch that removes
+    it: the next upsert of its key and partition, or the next batch holding a
+    tombstone of its key and one naming its partition.  Target size after a batch is
+    then a running sum of +1/-1 events, computed without replaying the feed per batch.
+    """
+    feed = change_feed(spark, data_dir)
+    ups, dels = change_set(feed, FEED, target_mapping(), APPLY)
+    lives = _row_lives(ups := ups.withColumn("_b", F.col(f"{APPLIED}.batch")), dels)
+    ends = lives.select("_b", F.least("_next_upsert", "_next_delete").alias("_end"))
     delta = (
         ends.select(F.col("_b").alias("batch"), F.lit(1).alias("d"))
         .unionByName(ends.where(F.col("_end").isNotNull()).select(F.col("_end").alias("batch"), F.lit(-1).alias("d")))
