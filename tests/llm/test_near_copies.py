@@ -132,6 +132,18 @@ def test_repeated_passages_stay_once(spark):
     assert {n: left[n] for n in (0, 3, 5, 6, 7)} == {n: texts[n] for n in (0, 3, 5, 6, 7)}
 
 
+def test_several_passages_of_one_paragraph(spark):
+    one, two, three = prose("one", 60), prose("two", 45), "la li lu " * 20
+    texts = {
+        1: f"{prose(1, 90)} {one} {prose(2, 80)} {two} {prose(3, 70)}",
+        2: f"{prose(4, 90)} {three.strip()} {prose(5, 80)}",
+        3: f"{two} {prose(6, 100)} {one} {prose(7, 200)} {three.strip()} {prose(8, 100)}",
+    }
+    docs = spark.createDataFrame([doc(*pair) for pair in texts.items()], DOC_SCHEMA)
+    found = {(r["doc_id"], texts[r["doc_id"]][r["start"] : r["end"]]) for r in repeated_passages(docs).collect()}
+    assert found == {(3, one), (3, two), (3, three.strip())}
+
+
 def test_repeated_passages_in_large_groups_and_odd_rows(spark):
     passage = prose("common", 70)
     rows = [doc(100 + n, f"{prose(n, 40 + n % 9)} {passage} {prose(-n, 50)}") for n in range(60)]
