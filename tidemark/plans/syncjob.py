@@ -180,7 +180,9 @@ def _commit(
     pending = ch.pending(changes, job.feed, checkpoint, last)
 
     ups, dels = change_set(pending, job.feed, job.mapping, job.options)
-    if not stage_only and catalog.is_empty(spark, job.target.name):
+    # Rows with a NULL key part that never match would be added again by a replay.
+    replayable = job.options.null_safe and not stage_only
+    if replayable and catalog.is_empty(spark, job.target.name):
         # First load: no stored row is at stake and every partition is new, so the
         # merge is published straight away without listing touched partitions.
         merged = merge(ups, dels, None, job.target.keys, job.target.partitions, job.options)
@@ -195,7 +197,7 @@ def _commit(
         touched = touched_partitions(spark, job, ups, dels)
         stored = spark.table(job.target.name).where(catalog.in_partitions(job.target.partitions, touched))
         merged = merge(ups, dels, stored, job.target.keys, job.target.partitions, job.options)
-        if stored.isEmpty() and not stage_only:
+        if replayable and stored.isEmpty():
             # No stored row is at stake: a crash mid-write is repaired by replaying
             # the same batches, so publish straight from the merge.
             catalog.write_partitions(merged, job.target.name, "overwrite")
@@ -230,11 +232,12 @@ def run_sync_job(
     job_table: str,
     job_name: str,
     until: str | None = None,
+    batches_per_commit: int | None = None,
 ) -> str | None:
     """Run a named sync from its stored checkpoint, recording status and progress.
 
     Marks the job running, applies the pending batches, stores the new checkpoint
-    and marks the job stopped.  On error the job is marked failed and the error is
+    after every commit (see :func:`run_sync`) and marks the job stopped.  On error the job is marked failed and the error is
     re-raised.  The running status is informational, not a lock: one writer per
     target is assumed.
     """
@@ -245,7 +248,9 @@ def run_sync_job(
         def record(batch: str) -> None:
             jobstate.patch_job(spark, job_table, job_name, checkpoint=batch)
 
-        last = run_sync(spark, job, changes, checkpoint=checkpoint, until=until, on_commit=record)
+        last = run_sync(
+            spark, job, changes, checkpoint, until, on_commit=record, batches_per_commit=batches_per_commit
+        )
     except Exception:
         jobstate.patch_job(spark, job_table, job_name, stat=jobstate.FAILED)
         raise
