@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "sync_as_written": targets.sync_as_written,
     "sync_as_written_ignore_deletes": targets.sync_as_written_ignore_deletes,
     "sync_table_scope": targets.sync_table_scope,
+    "sync_valid_changes": targets.sync_valid_changes,
     "sync_resumable": targets.sync_resumable,
     "sync_restart": targets.sync_restart,
     "sync_progress": targets.sync_progress,

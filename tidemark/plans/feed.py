@@ -264,20 +264,18 @@ def feed_rule_violation() -> Column:
     )
 
 
-def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct change records into (valid rows, quarantined rows with reason)."""
+def validate_feed(spark: SparkSession, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Publish distinct change records as (valid rows, quarantined rows with reason)."""
+    from tidemark.plans.targets import publish_checked
+
     checked = dedup_changes(feed).withColumn("reason", feed_rule_violation())
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    bad = checked.where(F.col("reason").isNotNull())
-    return valid, bad
+    return publish_checked(spark, checked, "change_feed_checked")
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records breaking a feed rule, with the first broken rule."""
-    from tidemark.plans.targets import quarantine
-
-    _, bad = validate_feed(change_feed(spark, data_dir))
-    return quarantine(spark, bad, "change_feed_quarantine").select("change_id", "reason", "batch")
+    _, bad = validate_feed(spark, change_feed(spark, data_dir))
+    return bad.select("change_id", "reason", "batch")
 
 
 def job_checkpoint(spark: SparkSession, data_dir: str, job_name: str) -> str | None:

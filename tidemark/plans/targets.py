@@ -16,7 +16,7 @@ from tidemark.functions.keys import blank_as_null, keys_match, latest_rows, newe
 from tidemark.operators import changes as ch
 from tidemark.operators.merge import APPLIED, change_set, merge, sync_changes
 from tidemark.plans import jobstate
-from tidemark.plans.feed import FEED, KEYS, change_feed, job_checkpoint
+from tidemark.plans.feed import FEED, KEYS, change_feed, job_checkpoint, validate_feed
 from tidemark.plans.syncjob import ensure_target, run_sync, run_sync_job, SyncJob
 from tidemark.session import work_database
 from tidemark.sources import catalog
@@ -366,6 +366,30 @@ def quarantine(spark: SparkSession, rejected: DataFrame, name: str) -> DataFrame
     return spark.table(table)
 
 
+def publish_checked(spark: SparkSession, checked: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Store checked rows once and read them back as (valid rows, quarantined rows).
+
+    ``reason`` names the rule a row breaks, NULL for none.  The two kinds are partitions of
+    one table, so a sync that reads the valid rows opens no quarantined file.
+    """
+    table = f"{work_database(spark)}.{name}"
+    marked = checked.withColumn("quarantined", F.col("reason").isNotNull())
+    marked.write.format("parquet").partitionBy("quarantined").saveAsTable(table)
+    stored = spark.table(table)
+    return (
+        stored.where(~F.col("quarantined")).drop("quarantined", "reason"),
+        stored.where(F.col("quarantined")).drop("quarantined"),
+    )
+
+
+def sync_valid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply only the change records that pass the feed's rules, honouring deletes."""
+    valid, _ = validate_feed(spark, change_feed(spark, data_dir))
+    job = status_sync_job(work_database(spark), APPLY)
+    run_sync(spark, job, valid)
+    return _read_target(spark, job)
+
+
 def table_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the target with its declared schema and partitioning unless it exists.
 
