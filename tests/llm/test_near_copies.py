@@ -144,6 +144,31 @@ def test_several_passages_of_one_paragraph(spark):
     assert found == {(3, one), (3, two), (3, three.strip())}
 
 
+def test_passages_across_line_breaks(spark):
+    words = prose("broken", 55).split()
+    lines = [" ".join(words[:31]), " ".join(words[31:37]), " ".join(words[37:])]
+    texts = {
+        1: f"{prose(1, 30)}\n" + "\n".join(lines) + f"\n{prose(2, 30)}",
+        2: f"{prose(3, 50)} {' '.join(words)} {prose(4, 50)}",
+        3: f"{prose(5, 15)} {' '.join(words[:19])}\n\n{' '.join(words[19:38])}\n{' '.join(words[38:])} {prose(6, 12)}",
+        4: "\n".join(lines),
+    }
+    docs = spark.createDataFrame([doc(*pair) for pair in texts.items()], DOC_SCHEMA)
+    left = {row["doc_id"]: row["text"].split() for row in without_spans(docs, repeated_passages(docs)).collect()}
+    assert left[1] == texts[1].split()
+    assert left[2] == [*prose(3, 50).split(), *prose(4, 50).split()]
+    assert left[3] == [*prose(5, 15).split(), *prose(6, 12).split()]
+    assert left[4] == []
+
+
+def test_a_passage_stays_when_its_first_place_goes(spark):
+    passage, paragraph = prose("kept", 45), prose("long", 300)
+    texts = {1: paragraph, 2: f"{paragraph} {passage}", 3: f"{prose(1, 90)} {passage} {prose(2, 90)}", 4: f"{prose(3)} {passage}"}
+    docs = spark.createDataFrame([doc(*pair) for pair in texts.items()], DOC_SCHEMA)
+    left = {row["doc_id"]: row["text"].strip() for row in without_spans(docs, repeated_passages(docs)).collect()}
+    assert left == {1: paragraph, 2: "", 3: texts[3], 4: prose(3)}
+
+
 def test_repeated_passages_in_large_groups_and_odd_rows(spark):
     passage = prose("common", 70)
     rows = [doc(100 + n, f"{prose(n, 40 + n % 9)} {passage} {prose(-n, 50)}") for n in range(60)]

@@ -26,14 +26,18 @@ def meeting_groups(rows: DataFrame, bucket: Sequence[str], node: str, max_rows:
     """Rows of all buckets with two rows or more, with the columns ``block_a`` and
     ``block_b`` that complete the bucket to a group of at most about ``2 * max_rows``."""
     sizes = rows.groupBy(*bucket).agg(F.count("*").alias("_size")).where("_size > 1")
+    return in_blocks(rows.join(sizes, list(bucket)), node, max_rows)
+
+
+def in_blocks(rows: DataFrame, node: str, max_rows: int) -> DataFrame:
+    """The same for rows that have the size of their bucket as ``_size``."""
     blocks = F.ceil(F.col("_size") / max_rows).cast("int")
     own = F.pmod(F.xxhash64(node), F.col("_blocks")).cast("int")
     others = F.when(F.col("_blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("_blocks") - 1), F.col("_own"))
     )
     return (
-        rows.join(sizes, list(bucket))
-        .withColumn("_blocks", blocks)
+        rows.withColumn("_blocks", blocks)
         .withColumn("_own", own)
         .withColumn("_other", F.explode(others))
         .withColumn("block_a", F.least("_own", "_other"))
