@@ -169,6 +169,14 @@ def test_a_passage_stays_when_its_first_place_goes(spark):
     assert left == {1: paragraph, 2: "", 3: texts[3], 4: prose(3)}
 
 
+def test_a_document_that_occurs_twice_keeps_its_text(spark):
+    paragraph = prose("paragraph", 60)
+    rows = [doc(1, paragraph), doc(1, paragraph), doc(2, edited(paragraph, 1, 1)), doc(3, prose(3))]
+    docs = spark.createDataFrame(rows, DOC_SCHEMA)
+    left = sorted((row["doc_id"], row["text"]) for row in without_spans(docs, repeated_passages(docs)).collect())
+    assert left == [(1, paragraph), (1, paragraph), (2, ""), (3, prose(3))]
+
+
 def test_repeated_passages_in_large_groups_and_odd_rows(spark):
     passage = prose("common", 70)
     rows = [doc(100 + n, f"{prose(n, 40 + n % 9)} {passage} {prose(-n, 50)}") for n in range(60)]
