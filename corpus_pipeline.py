@@ -35,9 +35,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one row of it if it occurs twice."""
     first = simhash_groups(docs, size=3, bits=3).where("doc_id = component_id")
-    return docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def passages_once(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

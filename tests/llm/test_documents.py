@@ -159,3 +159,11 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_copy(spark, sf_dir):
     assert len(ids) > 600 and {n for n in ids if n >= 2_000_000} == {2_000_000}
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir)
     assert {row["doc_id"] for row in packed.select("doc_id").collect()} == ids
+
+
+def test_a_document_that_occurs_twice_is_kept_once(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([doc(1, prose(1)), doc(1, prose(1)), doc(2, prose(2))], DOC_SCHEMA)
+    left = corpus_pipeline.one_of_near_copies(spark, docs, "").collect()
+    assert sorted(row["doc_id"] for row in left) == [1, 2]
