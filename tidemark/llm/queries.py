@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.byte_prediction import text_scores
+from tidemark.llm.collocations import collocations
 from tidemark.llm.cotraining import KEEP_FROM, quality_scores
 from tidemark.llm.language_mix import language_mixture, learn_languages
 from tidemark.llm.merge_replay import bpe_coder
@@ -111,3 +113,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     mixture = language_mixture(docs, learn_languages(docs.where("not held_out")))
     found = docs.select("doc_id", "held_out", mixture("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them; ``held_out``
+    marks the tenth that the model never saw."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = text_scores(table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    return collocations(table(spark, data_dir, "documents"), top=2000, least=10)
