@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tidemark.operators.merge import sync_changes
-from tidemark.plans import jobstate, nightly, targets
+from tidemark.plans import batchcommits, jobstate, nightly, reload, targets
 from tidemark.plans.feed import FEED, change_feed
 from tidemark.plans.syncjob import run_sync
 from tidemark.session import work_database
+from tidemark.sources import catalog
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +66,101 @@ def test_a_run_stopped_before_its_checkpoint_adds_no_row_twice(spark, few_batche
         run_sync(spark, job, change_feed(spark, folder), on_commit=lost)
     run_sync(spark, job, change_feed(spark, folder))
     assert rows(spark.table(job.target.name)) == whole(spark, folder, options)
+
+
+@pytest.fixture(scope="module")
+def few_partitions(spark, few_batches, tmp_path_factory):
+    """The same batches with the rows of a few registration dates only."""
+    folder = str(tmp_path_factory.mktemp("small"))
+    feed = spark.read.parquet(f"{few_batches[0]}/change_feed.parquet")
+    kept = feed.where("created is null or created like '%-05'").coalesce(1)
+    kept.write.parquet(f"{folder}/change_feed.parquet")
+    return folder, sorted(row["batch"] for row in kept.select("batch").distinct().collect())
+
+
+def state_after(spark, folder, batch, options=targets.APPLY):
+    feed = change_feed(spark, folder).where(F.col("batch") <= batch)
+    return rows(sync_changes(feed, FEED, targets.target_mapping(), targets.TARGET_KEYS, targets.TARGET_PARTITIONS, options))
+
+
+@pytest.mark.parametrize("options", [targets.APPLY, targets.AS_WRITTEN, targets.TABLE_SCOPE])
+def test_every_batch_commits_its_own_state(spark, few_partitions, options):
+    folder, batches = few_partitions
+    job, seen = targets.status_sync_job(work_database(spark), options), []
+
+    def record(batch, size):
+        spark.catalog.refreshTable(job.target.name)
+        stored = rows(spark.table(job.target.name))
+        assert size == sum(stored.values())
+        seen.append((batch, stored))
+
+    assert batchcommits.commit_batches(spark, job, change_feed(spark, folder), None, record) == batches[-1]
+    assert seen == [(batch, state_after(spark, folder, batch, options)) for batch in batches]
+
+
+@pytest.mark.parametrize("options", [targets.APPLY, targets.AS_WRITTEN])
+def test_a_commit_stopped_while_it_overwrites_is_put_right(spark, few_partitions, monkeypatch, options):
+    folder, batches = few_partitions
+    db = work_database(spark)
+    job, state = targets.status_sync_job(db, options), f"{db}.job_state"
+    jobstate.ensure_job_table(spark, state)
+    feed = change_feed(spark, folder)
+    batchcommits.run_batch_commits(spark, job, feed, state, "job", until=batches[1])
+    real = catalog.write_partitions
+
+    def stops(frame, name, *args, **options):
+        if name == job.target.name:
+            # Some old partitions are gone, none of the new ones is there.
+            touched = [tuple(row) for row in frame.select("created").distinct().collect()]
+            catalog.drop_partitions(spark, name, ["created"], touched[::2])
+            raise ConnectionError("made up for the test")
+        real(frame, name, *args, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(catalog, "write_partitions", stops)
+        with pytest.raises(ConnectionError):
+            batchcommits.run_batch_commits(spark, job, feed, state, "job")
+    assert jobstate.read_status(spark, state, "job") == jobstate.FAILED
+    commits = batchcommits.run_batch_commits(spark, job, feed, state, "job")
+    assert [batch for batch, _ in commits] == batches[2:]
+    assert rows(spark.table(job.target.name)) == whole(spark, folder, options)
+
+
+def test_a_failing_job_leaves_the_others_intact(spark, few_partitions, monkeypatch):
+    folder, batches = few_partitions
+    db = work_database(spark)
+
+    def lost(session, data_dir):
+        raise ConnectionError("made up for the test")
+
+    monkeypatch.setitem(nightly.CONFIGURED, nightly.GROUP_JOB, (nightly.account_job, lost))
+    with pytest.raises(ConnectionError):
+        nightly.run_configured(spark, folder, db)
+    for name, options in ((targets.STATUS_JOB, targets.IGNORE), (targets.CASCADE_JOB, targets.APPLY)):
+        assert rows(spark.table(nightly.CONFIGURED[name][0](db).target.name)) == whole(spark, folder, options)
+        assert jobstate.read_checkpoint(spark, f"{db}.job_state", name) == batches[-1]
+
+
+@pytest.mark.parametrize("step", ["log_commit", "patch_job", "truncate_table", "publish_stage"])
+def test_a_stopped_reload_leaves_the_old_or_the_new_target(spark, few_partitions, monkeypatch, step):
+    folder, batches = few_partitions
+    db = work_database(spark)
+    state, feed = f"{db}.job_state", change_feed(spark, folder)
+    jobstate.ensure_job_table(spark, state)
+    old, new = (targets.status_sync_job(db, options) for options in (targets.IGNORE, targets.APPLY))
+    reload.run_sync_job(spark, old, feed, state, "job")
+    owner = {"patch_job": jobstate, "truncate_table": catalog}.get(step, reload)
+
+    def stops(*args, **fields):
+        raise ConnectionError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(owner, step, stops)
+        with pytest.raises(ConnectionError):
+            reload.reload_target(spark, new, feed, state, "job")
+    reload.run_sync_job(spark, new, feed, state, "job")
+    cleared = step in ("truncate_table", "publish_stage")
+    assert rows(spark.table(new.target.name)) == whole(spark, folder, targets.APPLY if cleared else targets.IGNORE)
+    assert jobstate.read_checkpoint(spark, state, "job") == batches[-1]
+    assert reload.reload_target(spark, new, feed, state, "job") == batches[-1]
+    assert rows(spark.table(new.target.name)) == whole(spark, folder, targets.APPLY)

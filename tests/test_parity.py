@@ -17,7 +17,7 @@ STORED = {
     "sync_apply_deletes", "sync_ignore_deletes", "sync_as_written", "sync_as_written_ignore_deletes",
     "sync_table_scope", "sync_resumable", "sync_restart", "sync_without_op", "sync_stream",
     "group_sync_stream", "daily_consolidation_stream", "slip_issue_stream", "change_rate_windows",
-    "month_recompute", "daily_consolidation",
+    "month_recompute", "daily_consolidation", "delete_policy_switch",
 }
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import feed, groups, jobstate, paykeys, slipmarts, slips, targets
+from tidemark.plans import feed, groups, jobstate, nightly, paykeys, reload, slipmarts, slips, targets
 from tidemark.streaming import slips as slip_streams, sync as sync_streams, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -40,6 +40,9 @@ JOBS: dict[str, Job] = {
     "sync_table_scope": targets.sync_table_scope,
     "sync_valid_changes": targets.sync_valid_changes,
     "sync_resumable": targets.sync_resumable,
+    "sync_batch_commits": nightly.sync_batch_commits,
+    "nightly_sync": nightly.nightly_sync,
+    "delete_policy_switch": reload.delete_policy_switch,
     "sync_restart": targets.sync_restart,
     "sync_progress": targets.sync_progress,
     "state_as_of": targets.state_as_of,

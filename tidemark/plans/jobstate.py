@@ -62,8 +62,13 @@ def patch_job(spark: SparkSession, table: str, job_name: str, **fields: object)
     updated = patch_by_key(current_job_rows(state), patch, ["job_name"], ["stat", "checkpoint"])
     # Materialise before overwriting the partition the update was read from.
     rows = updated.select("job_name", "stat", "checkpoint").collect()
-    updated = spark.createDataFrame(rows, JOB_STATE_SCHEMA)
-    catalog.replace_partitions(spark, table, ["job_name"], updated, [(job_name,)])
+    catalog.write_partitions(spark.createDataFrame(rows, JOB_STATE_SCHEMA), table, "overwrite", tasks=1)
+
+
+def store_checkpoint(spark: SparkSession, table: str, job_name: str, checkpoint: str) -> None:
+    """Record the last applied batch of a running job, whatever its row held before."""
+    row = spark.createDataFrame([(job_name, RUNNING, checkpoint)], JOB_STATE_SCHEMA)
+    catalog.write_partitions(row, table, "overwrite", tasks=1)
 
 
 def job_status_check(spark: SparkSession, data_dir: str) -> DataFrame:

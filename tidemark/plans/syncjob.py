@@ -92,7 +92,7 @@ def publish_stage(spark: SparkSession, job: SyncJob, stage: str, touched: Sequen
     catalog.replace_partitions(spark, job.target.name, job.target.partitions, stage, touched)
 
 
-def _log(spark: SparkSession, job: SyncJob, commit_id: str, stage: str, last: str, touched, state: str) -> None:
+def log_commit(spark: SparkSession, job: SyncJob, commit_id: str, stage: str, last: str, touched, state: str) -> None:
     row = (commit_id, stage, last, json.dumps([list(t) for t in touched]), state)
     catalog.write_partitions(spark.createDataFrame([row], COMMIT_LOG_SCHEMA), job.commit_log, "append")
 
@@ -121,6 +121,24 @@ def leftover_stage(spark: SparkSession, job: SyncJob, checkpoint: str | None) ->
     }
 
 
+def publish_leftover(
+    spark: SparkSession, job: SyncJob, checkpoint: str | None, on_commit: Callable[[str], None] | None = None
+) -> str | None:
+    """Publish a stage that an earlier run completed but did not publish, if there is one.
+
+    Returns the checkpoint that the target then has.
+    """
+    leftover = leftover_stage(spark, job, checkpoint)
+    if leftover is None:
+        return checkpoint
+    last = leftover["last_batch"]
+    publish_stage(spark, job, leftover["stage"], leftover["touched"])
+    if on_commit is not None:
+        on_commit(last)
+    log_commit(spark, job, leftover["commit_id"], leftover["stage"], last, leftover["touched"], "published")
+    return last
+
+
 def run_sync(
     spark: SparkSession,
     job: SyncJob,
@@ -143,14 +161,7 @@ def run_sync(
     two steps.
     """
     ensure_target(spark, job)
-    leftover = leftover_stage(spark, job, checkpoint)
-    if leftover is not None:
-        publish_stage(spark, job, leftover["stage"], leftover["touched"])
-        checkpoint = leftover["last_batch"]
-        if on_commit is not None:
-            on_commit(checkpoint)
-        _log(spark, job, leftover["commit_id"], leftover["stage"], checkpoint, leftover["touched"], "published")
-
+    checkpoint = publish_leftover(spark, job, checkpoint, on_commit)
     pending = ch.pending(changes, job.feed, checkpoint, until)
     if batches_per_commit:
         # Batch values only: one per ingestion batch, whatever the data volume.
@@ -209,7 +220,7 @@ def _commit(
         stage = f"{job.target.name}__{commit_id}"
         catalog.ensure_table(spark, stage, job.schema, job.target.partitions)
         catalog.write_partitions(merged, stage, "append")
-        _log(spark, job, commit_id, stage, last, touched, "staged")
+        log_commit(spark, job, commit_id, stage, last, touched, "staged")
     finally:
         ups.unpersist()
         if dels is not None:
@@ -220,7 +231,7 @@ def _commit(
     publish_stage(spark, job, stage, touched)
     if on_commit is not None:
         on_commit(last)
-    _log(spark, job, commit_id, stage, last, touched, "published")
+    log_commit(spark, job, commit_id, stage, last, touched, "published")
     catalog.drop_table(spark, stage)
     return last
 

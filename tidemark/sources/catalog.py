@@ -150,17 +150,20 @@ def partition_list(spark: SparkSession, name: str) -> DataFrame:
     return listing.select(*cols)
 
 
-def write_partitions(df: DataFrame, name: str, mode: str = "append") -> None:
+def write_partitions(df: DataFrame, name: str, mode: str = "append", tasks: int | None = None) -> None:
     """Write rows into an existing table, by position in the table's column order.
 
     ``mode="overwrite"`` replaces only the partitions that receive rows (dynamic
     partition overwrite); it is set on the session around the write because the
-    writer option is ignored for catalog inserts.
+    writer option is ignored for catalog inserts.  ``tasks`` deals the partitions out to so
+    many tasks, which writes many tiny ones faster than by size.
     """
     spark = df.sparkSession
     ordered = df.select(*spark.table(name).columns)
     partitions = partition_columns(spark, name)
-    if partitions:
+    if partitions and tasks:
+        ordered = ordered.repartition(tasks, *partitions)
+    elif partitions:
         # Group rows by partition value so each partition gets few, large files;
         # adaptive execution still splits a partition value holding many rows.
         ordered = ordered.hint("rebalance", *partitions)
