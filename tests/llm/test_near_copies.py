@@ -187,3 +187,27 @@ def test_repeated_passages_in_large_groups_and_odd_rows(spark):
     odd = odd_docs(spark)
     assert without_spans(odd, spans).columns == odd.columns
     assert repeated_passages(spark.createDataFrame([], DOC_SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("max_rows", [1, 1024])
+def test_one_paragraph_stays_of_each_chain(spark, max_rows):
+    rows, expected = [], set()
+    for chain in range(20):
+        words = prose(f"chain {chain}", 64).replace(".", "").split()
+        for link in range(3):
+            # The first and the last differ in two words and are not similar enough by themselves.
+            if link:
+                words[10 + 25 * link - 20] = f"other{link}"
+            rows.append(doc(3 * chain + link, " ".join(words)))
+            if link:
+                expected.add((3 * chain + link, 0, len(rows[-1][1]), 3 * chain))
+    found = repeated_passages(spark.createDataFrame(rows, DOC_SCHEMA), max_rows=max_rows)
+    assert {tuple(row) for row in found.where("whole").drop("whole").select("doc_id", "start", "end", "component_id").collect()} == expected
+
+
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [2.0, 0.0, 0.0]), (3, [3.0, 0.1]), (4, [1.0, 0.0]), (5, [1.0]), (6, [])]
+    found = vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((row.vec_id, row.n_links, row.component_id) for row in found) == [
+        (0, 2, 0), (1, 1, 1), (2, 1, 1), (3, 2, 0), (4, 2, 0), (5, 0, 5), (6, 0, 6),
+    ]

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import DOC_SCHEMA, ODD_TEXTS, doc, odd_docs, prose
 from tidemark.llm.bpe_files import SPLIT_PATTERN, read_ranks
-from tidemark.llm.merge_replay import MergeReplay, bpe_coder
-from tidemark.llm.packing import pack, pack_lengths, token_pieces
+from tidemark.llm.merge_replay import MergeReplay, bpe_coder, bpe_round_trip
+from tidemark.llm.packing import ChunkEncoder, pack, pack_lengths, token_pieces
 from tidemark.llm.token_counts import line_lengths, section_token_counter, tokens_by_section
 
 
@@ -113,3 +113,25 @@ def test_packing_ties_full_pieces_and_empty_input(spark):
     assert len(set(sequence.tolist())) == 4 and sorted(offset.tolist())[-1] == 1024
     none = spark.createDataFrame([], DOC_SCHEMA)
     assert pack(token_pieces(none, tokenizer_file("word_bpe_49k.json"), 0, 2048), 2048).count() == 0
+
+
+def test_every_letter_packs_as_the_tokenizer_encodes_it():
+    with open(tokenizer_file("word_bpe_49k.json"), "rb") as file:
+        encoder = ChunkEncoder(file.read())
+    letters = [letter for letter in map(chr, range(0xA0, 0x2D00)) if letter.isalpha()]
+    texts = [f"{letter} a1{letter} -{letter}2 {letter}b" for letter in letters]
+    expected = [one.ids for one in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
+def test_lines_add_up_to_the_text(spark):
+    lengths = odd_docs(spark).where("text is not null").select(F.length("text"), line_lengths(F.col("text"))).collect()
+    assert all(sum(lines) == size for size, lines in lengths)
+
+
+def test_round_trip_in_one_step_equals_both_steps(spark):
+    file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encode, decode = bpe_coder(spark, file)
+    found = odd_docs(spark).select(bpe_round_trip(spark, file)("text").alias("own"), encode("text").alias("ids"))
+    for row in found.select("own", "ids", decode("ids").alias("decoded")).collect():
+        assert (row.own.ids, row.own.decoded) == (row.ids, row.decoded)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import saved
+from tidemark.llm.workers import release
 
 #: Score from which documents are kept: losing a good one costs more than keeping a bad one.
 KEEP_FROM = 0.2
@@ -84,6 +85,7 @@ def page_features(text: str, facts: list[str | None]) -> np.ndarray:
 def _features(facts: int) -> Callable[..., Column]:
     @F.arrow_udf("struct<content: binary, page: binary>")
     def features(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        release()
         for texts, *known in batches:
             values = list(zip(*(column.to_pylist() for column in known))) if facts else [()] * len(texts)
             words = [text.as_py() or "" for text in texts]

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.workers import release
+
 BUCKETS = 1 << 14
 ROUNDS = 12
 MOST_LANGUAGES = 1000
@@ -91,6 +93,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for words, language in zip(batch["text"], batch["lang"]):
@@ -122,6 +125,7 @@ def language_mixture(docs: DataFrame, model: LanguageModel) -> Callable[[Column]
 
     @F.arrow_udf("struct<lang: string, score: double, languages: map<string, double>>")
     def mixtures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release()
         kinds = [pa.string(), pa.float64(), pa.map_(pa.string(), pa.float64())]
         for batch in batches:
             found = [shared.value.mixture(text.as_py()) for text in batch]

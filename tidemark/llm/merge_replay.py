@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.bpe_files import SPLIT_PATTERN, read_ranks
 from tidemark.llm.workers import ship_file
 
-KNOWN_WORDS = 600_000
-CHARACTERS_AT_ONCE = 4_000_000
+KNOWN_WORDS = 250_000
+CHARACTERS_AT_ONCE = 1_000_000
 
 
 class MergeReplay:
@@ -150,6 +150,34 @@ def _portions(texts: list[str], most: int = CHARACTERS_AT_ONCE) -> Iterator[list
         yield portion
 
 
+def _encoded(coder: MergeReplay, texts: list[str | None]) -> pa.ListArray:
+    """Token ids of every text."""
+    packed = [ids for part in _portions([text or "" for text in texts]) for ids in coder.encode(part)]
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
+def _decoded(coder: MergeReplay, ids: pa.ListArray) -> pa.Array:
+    rows = (row.values for row in ids)
+    return pa.array([b"" if own is None else coder.decode(own.to_numpy().tolist()) for own in rows], pa.binary())
+
+
+def bpe_round_trip(spark: SparkSession, rank_file: str) -> Callable[[Column], Column]:
+    """A Column function ``text -> struct<ids: array<int>, decoded: binary>``: the token ids and
+    the bytes they decode to, with one copy of the vocabulary for both."""
+    coder = ship_file(spark, rank_file, MergeReplay)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = _encoded(coder.get(), batch.to_pylist())
+            yield pa.StructArray.from_arrays([ids, _decoded(coder.get(), ids)], ["ids", "decoded"])
+
+    # Computed once, wherever its parts are used.
+    return both.asNondeterministic()
+
+
 def bpe_coder(
     spark: SparkSession, rank_file: str
 ) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
@@ -163,18 +191,12 @@ def bpe_coder(
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = [text or "" for text in batch.to_pylist()]
-            packed = [ids for part in _portions(texts) for ids in coder.get().encode(part)]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            yield _encoded(coder.get(), batch.to_pylist())
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = (row.values for row in batch)
-            texts = [b"" if ids is None else coder.get().decode(ids.to_numpy().tolist()) for ids in rows]
-            yield pa.array(texts, pa.binary())
+            yield _decoded(coder.get(), batch)
 
     # Not collapsed with its uses: the ids are computed once, wherever they are used.
     return encode.asNondeterministic(), decode

@@ -42,7 +42,10 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_str(content.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True
-        self.other = re.compile(r"[^\t-\r -~\xa0-\u024f]")
+        # Without the letters whose small form is not a Latin one.
+        latin = re.compile("[\0-\u024f]*")
+        plain = "".join(letter for letter in map(chr, range(0xA0, 0x250)) if latin.fullmatch(letter.lower()))
+        self.other = re.compile(rf"[^\t-\r -~{plain}]")
         self.points = re.compile(r"(?<=[^\W_])\.(?=\s)")
         self.commas = re.compile(r"(?<=[^\W_]),(?=\s)")
         self.chunks: dict[str, bytes] = {}

@@ -12,11 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm import merge_replay
 from tidemark.llm.byte_prediction import text_scores
 from tidemark.llm.collocations import collocations
 from tidemark.llm.cotraining import KEEP_FROM, quality_scores
 from tidemark.llm.language_mix import language_mixture, learn_languages
-from tidemark.llm.merge_replay import bpe_coder
 from tidemark.llm.packing import pack, token_pieces
 from tidemark.llm.paragraph_dedup import repeated_passages
 from tidemark.llm.simhash_dedup import simhash_groups
@@ -76,13 +76,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    encode, decode = bpe_coder(spark, _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizers))
-    encoded = table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return encoded.select(
+    coded = merge_replay.bpe_round_trip(spark, _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizers))
+    return table(spark, data_dir, "documents").select("doc_id", coded("text").alias("own")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.size("own.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("own.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("own.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -21,6 +21,7 @@ from tidemark.llm.buckets import Group, bucket_links
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import word_bounds
 from tidemark.llm.tables import saved
+from tidemark.llm.workers import release
 
 MOST_BITS = 3
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -52,6 +53,7 @@ def fingerprint(size: int = 3) -> Callable[[Column], Column]:
 
     @F.arrow_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release()
         for batch in batches:
             values = np.array([simhash(text.as_py(), size) for text in batch], dtype=np.uint64)
             yield pa.array(values.view(np.int64))

@@ -86,5 +86,5 @@ def section_token_counter(
 
 
 def line_lengths(text: Column) -> Column:
-    """Lengths of the lines of a text, each with the line break that ends it."""
-    return F.transform(F.split(text, "\n", -1), lambda line: F.length(line) + 1)
+    """Lengths of the lines of a text, each with the line break that ends it; the last has none."""
+    return F.transform(F.split(text, "(?<=\n)", -1), F.length)

@@ -112,35 +112,17 @@ def _unit(values: Iterable[np.ndarray]) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def vector_groups(
-    vectors: DataFrame,
-    least: float = 0.95,
-    plan: ForestPlan = ForestPlan(),
-    vec_id: str = "vec_id",
-    vector: str = "embedding",
-) -> DataFrame:
-    """Links and group of every vector: ``vec_id, n_links, component_id, kept``.
-
-    Two vectors link when their cosine is ``least`` or more.  ``n_links`` counts the other
-    vectors linked directly, ``component_id`` is the smallest ``vec_id`` reachable by links
-    and ``kept`` marks the vector that has it.  Vectors that are null, empty or zero,
-    hold null or non-finite components, or are not as long as most, link with nothing.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
-    usual = rows.where(_usable(F.col("vector"))).groupBy(F.size("vector").alias("size")).count()
-    usual = usual.orderBy(F.desc("count"), "size").first()
-    length = usual["size"] if usual else 0
-    rows = rows.withColumn("vector", F.when(_usable(F.col("vector")) & (F.size("vector") == length), F.col("vector")))
-    distinct = saved(
-        rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
-        "vectors",
-    )
+def forest_links(distinct: DataFrame, length: int, least: float, plan: ForestPlan) -> DataFrame:
+    """Links ``a, b`` between distinct vectors of one length, ``node, vector``."""
+    spark = distinct.sparkSession
     total = distinct.count()
-    picked = distinct.orderBy(F.xxhash64("node"), "node").limit(plan.sample_rows).select("vector").toPandas()
-    margin = plan.spill * np.sqrt(max(0.0, 2 - 2 * least) / max(1, length))
+    # Few rows more than the sample leave the tasks, however many tasks there are.
+    share = int(1_000_000 * min(1.0, (1.2 * plan.sample_rows + 1000) / max(1, total)))
+    picked = distinct.where(F.pmod(F.xxhash64("node", F.lit("sample")), F.lit(1_000_000)) < share)
+    picked = picked.orderBy(F.xxhash64("node"), "node").limit(plan.sample_rows).select("vector").toPandas()
+    margin = plan.spill * np.sqrt(max(0.0, 2 - 2 * least) / length)
     random = np.random.default_rng(plan.seed)
-    sample = _unit(picked["vector"]) if total else np.empty((0, 1))
+    sample = _unit(picked["vector"]) if len(picked) else np.empty((0, length))
     share = plan.rows_per_task / max(1, total)
     forest = spark.sparkContext.broadcast([grow(sample, share, margin, random) for _ in range(plan.trees)])
 
@@ -168,7 +150,33 @@ def vector_groups(
     dealt = distinct.select("node", "vector").mapInPandas(deal, "node long, vector array<double>, tree int, leaf long")
     meeting = meeting_groups(saved(dealt, "leaves"), ["tree", "leaf"], "node", 2 * plan.rows_per_task)
     found = meeting.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
-    links = saved(found.distinct(), "vector_links")
+    return saved(found.distinct(), "vector_links")
+
+
+def vector_groups(
+    vectors: DataFrame,
+    least: float = 0.95,
+    plan: ForestPlan = ForestPlan(),
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Links and group of every vector: ``vec_id, n_links, component_id, kept``.
+
+    Two vectors link when their cosine is ``least`` or more.  ``n_links`` counts the other
+    vectors linked directly, ``component_id`` is the smallest ``vec_id`` reachable by links
+    and ``kept`` marks the vector that has it.  Vectors of different lengths never link; those
+    that are null, empty or zero or hold null or non-finite components link with nothing.
+    """
+    spark = vectors.sparkSession
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = rows.withColumn("vector", F.when(_usable(F.col("vector")), F.col("vector")))
+    distinct = saved(
+        rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
+        "vectors",
+    )
+    links = spark.createDataFrame([], "a long, b long")
+    for (length,) in distinct.select(F.size("vector")).distinct().collect():
+        links = links.union(forest_links(distinct.where(F.size("vector") == length), length, least, plan))
 
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
     copies = distinct.select(F.col("node").alias("other"), F.col("copies").alias("others"))

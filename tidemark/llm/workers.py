@@ -27,6 +27,12 @@ class Shipped:
         return _kept[self.key]
 
 
+def release() -> None:
+    """Drop what earlier stages built in this worker.  Stages that hold nothing themselves call
+    it first, since workers outlive stages and their memory adds up."""
+    _kept.clear()
+
+
 def ship_file(spark, path: str, build: Callable[[bytes], Any]) -> Shipped:
     """Read a file on the machine that starts the job and make it known to all workers."""
     with open(path, "rb") as file:
