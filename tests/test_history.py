@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import paykeys, slipmarts, targets
+from tidemark.plans import accountmart, paykeys, slipmarts, targets
 
 
 @pytest.fixture(params=["sf_dir", "odd_dir"])
@@ -23,7 +23,7 @@ def test_history_holds_the_target_after_any_batch(spark, folder):
 
 
 def test_account_mart_adds_up(spark, folder):
-    mart = slipmarts.account_month_mart(spark, folder).cache()
+    mart = accountmart.account_month_mart(spark, folder).cache()
     months = mart.where("slips > 0").groupBy("month").agg(F.sum("slips"), F.sum("total_amount")).collect()
     assert sorted(map(tuple, months)) == sorted(map(tuple, slipmarts.month_recompute(spark, folder).collect()))
     assert mart.agg(F.sum("active_keys")).first()[0] == paykeys.month_end_active(spark, folder).count()

@@ -9,7 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import feed, groups, jobstate, nightly, paykeys, reload, slipmarts, slips, targets
+from tidemark.plans import (
+    accountmart, feed, groups, jobstate, keyhistory, lookup, nightly, paykeys, reconcile, reload, slipmarts, slips, targets,
+)
 from tidemark.streaming import slips as slip_streams, sync as sync_streams, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -56,10 +58,13 @@ JOBS: dict[str, Job] = {
     "partition_replace": targets.partition_replace,
     "table_ensure": targets.table_ensure,
     "stale_moved_rows": targets.stale_moved_rows,
+    "target_lookup": lookup.target_lookup,
+    "target_reconciliation": reconcile.target_reconciliation,
     # account-to-group feed
     "sync_without_op": groups.sync_without_op,
     "group_current_members": groups.group_current_members,
     "group_feed_validation": groups.group_feed_validation,
+    "account_group_load": groups.account_group_load,
     # job state
     "patch_job_state": jobstate.patch_job_state,
     "job_status_check": jobstate.job_status_check,
@@ -68,7 +73,7 @@ JOBS: dict[str, Job] = {
     "issued_slips_current": slips.issued_slips_current,
     "daily_consolidation": slipmarts.daily_consolidation,
     "month_recompute": slipmarts.month_recompute,
-    "account_month_mart": slipmarts.account_month_mart,
+    "account_month_mart": accountmart.account_month_mart,
     "split_packed_id": slips.split_packed_id,
     "slip_id_audit": slips.slip_id_audit,
     "qr_coverage_daily": slips.qr_coverage_daily,
@@ -87,6 +92,7 @@ JOBS: dict[str, Job] = {
     "key_status_changes": paykeys.key_status_changes,
     "new_keys_monthly": paykeys.new_keys_monthly,
     "payment_key_moves": paykeys.payment_key_moves,
+    "payment_key_history": keyhistory.payment_key_history,
     # streams
     "sync_stream": sync_streams.sync_stream,
     "group_sync_stream": sync_streams.group_sync_stream,

@@ -34,15 +34,19 @@ def active_at_month_end(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("status") == ACTIVE).join(ends, "snapshot")
 
 
-def month_end_active(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys active in each month's last snapshot; published partitioned by month."""
-    active = active_at_month_end(keys(spark, data_dir))
-    rows = latest_rows(
-        active,
+def month_end_rows(snapshots: DataFrame) -> DataFrame:
+    """One row per month and key active in the month's last snapshot."""
+    return latest_rows(
+        active_at_month_end(snapshots),
         ["month", "key_value"],
         newest_first("registered_at", "branch", "account"),
         ["month", "key_value", "key_type", "branch", "account", "holder_type", "registered_at"],
     )
+
+
+def month_end_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys active in each month's last snapshot; published partitioned by month."""
+    rows = month_end_rows(keys(spark, data_dir))
     db = work_database(spark)
     table = f"{db}.month_end_active_keys"
     rows.hint("rebalance", "month").write.format("parquet").partitionBy("month").saveAsTable(table)

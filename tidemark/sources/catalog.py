@@ -42,11 +42,12 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def ensure_table(
-    spark: SparkSession, name: str, schema: StructType, partitions: Sequence[str] = ()
+    spark: SparkSession, name: str, schema: StructType, partitions: Sequence[str] = (), lookup_keys: Sequence[str] = ()
 ) -> bool:
     """Create ``name`` empty with ``schema`` and ``partitions`` unless it exists.
 
     Returns True when the table was created, False when an existing one was left alone.
+    Files of the table carry Bloom filters of the ``lookup_keys``, sized by their values.
     Partition columns are stored last, as the catalog orders them.
     """
     if table_exists(spark, name):
@@ -56,6 +57,8 @@ def ensure_table(
     writer = empty.select(*ordered).write.format("parquet").mode("ignore")
     if partitions:
         writer = writer.partitionBy(*partitions)
+    for key in lookup_keys:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
     writer.saveAsTable(name)
     return True
 
