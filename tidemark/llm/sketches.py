@@ -95,6 +95,29 @@ def sketch_beside(size: int = SIZE, words: int = 5) -> Callable[[Column, Column]
     return beside.asNondeterministic()
 
 
+def compared_sketches(size: int = SIZE, words: int = 5) -> Callable[..., Column]:
+    """A Column function ``(text, *others) -> struct<sketch, others>``: the sketch of a text and,
+    for every other text in turn, its sketch and resemblance to the first.
+
+    One step for all texts of a row, so a task needs one Python worker, not one for each.
+    """
+    found = pa.struct([("sketch", pa.string()), ("resemblance", pa.float64())])
+    result = pa.struct([("sketch", pa.string()), ("others", pa.list_(found))])
+
+    @F.arrow_udf("struct<sketch: string, others: array<struct<sketch: string, resemblance: double>>>")
+    def compared(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            made = []
+            for texts in zip(*columns):
+                first, *rest = (smallest(shingle_hashes(text.as_py(), words), size) for text in texts)
+                others = [{"sketch": write(other), "resemblance": resemblance(first, other, size)} for other in rest]
+                made.append({"sketch": write(first), "others": others})
+            yield pa.array(made, result)
+
+    # Computed once, wherever its parts are used.
+    return compared.asNondeterministic()
+
+
 def _compared(measure: Callable[[np.ndarray, np.ndarray, int], float], size: int) -> Callable[[Column, Column], Column]:
     @F.arrow_udf("double")
     def compared(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
