@@ -79,22 +79,6 @@ def sketch(size: int = SIZE, words: int = 5) -> Callable[[Column], Column]:
     return sketches
 
 
-def sketch_beside(size: int = SIZE, words: int = 5) -> Callable[[Column, Column], Column]:
-    """A Column function ``(text, other) -> struct<sketch, resemblance>``: the sketch of a text and
-    its resemblance to another sketch, in one step."""
-
-    @F.arrow_udf("struct<sketch: string, resemblance: double>")
-    def beside(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, others in batches:
-            own = [smallest(shingle_hashes(text.as_py(), words), size) for text in texts]
-            alike = [resemblance(one, read(other), size) for one, other in zip(own, others.to_pylist())]
-            columns = [pa.array(list(map(write, own)), pa.string()), pa.array(alike, pa.float64())]
-            yield pa.StructArray.from_arrays(columns, ["sketch", "resemblance"])
-
-    # Computed once, wherever its parts are used.
-    return beside.asNondeterministic()
-
-
 def compared_sketches(size: int = SIZE, words: int = 5) -> Callable[..., Column]:
     """A Column function ``(text, *others) -> struct<sketch, others>``: the sketch of a text and,
     for every other text in turn, its sketch and resemblance to the first.
