@@ -24,6 +24,17 @@ def _powers_of(base: int, count: int) -> np.ndarray:
     return known[:count]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order.
+
+    ``np.unique`` hashes them, which takes many times longer than sorting when they are hashes.
+    """
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of the SplitMix64 generator)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

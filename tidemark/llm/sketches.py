@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.shingles import shingle_hashes
+from tidemark.llm.shingles import distinct, shingle_hashes
 
 SIZE = 128
 
@@ -26,10 +26,10 @@ SIZE = 128
 def smallest(hashes: np.ndarray, size: int = SIZE) -> np.ndarray:
     """The ``size`` smallest distinct hashes in ascending order."""
     if len(hashes) > 8 * size:
-        few = np.unique(np.partition(hashes, 4 * size)[: 4 * size])
+        few = distinct(np.partition(hashes, 4 * size)[: 4 * size])
         if len(few) >= size:
             return few[:size]
-    return np.unique(hashes)[:size]
+    return distinct(hashes)[:size]
 
 
 def write(sketch: np.ndarray) -> str:
@@ -43,7 +43,7 @@ def read(sketch: str | None) -> np.ndarray:
 def resemblance(one: np.ndarray, other: np.ndarray, size: int = SIZE) -> float:
     """Estimated share of distinct shingles of both texts that are in each; 1 for two
     texts without any."""
-    both = np.union1d(one, other)
+    both = distinct(np.concatenate((one, other)))
     if max(len(one), len(other)) >= size:
         both = both[:size]
     shared = np.isin(both, one, assume_unique=True) & np.isin(both, other, assume_unique=True)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.buckets import meeting_groups, sorted_groups
 from tidemark.llm.components import connected_components
+from tidemark.llm.shingles import distinct
 from tidemark.llm.tables import saved
 
 
@@ -97,7 +98,7 @@ def close_pairs(vectors: np.ndarray, least: float, leaf_rows: int, margin: float
             one, other = np.nonzero(vectors[own] @ vectors[rows[start:]].T >= least)
             later = other > one
             found.append(own[one[later]] * len(vectors) + rows[start:][other[later]])
-    pairs = np.unique(np.concatenate(found))
+    pairs = distinct(np.concatenate(found))
     return np.stack([pairs // max(1, len(vectors)), pairs % max(1, len(vectors))], axis=1)
 
 
