@@ -49,6 +49,18 @@ def test_stored_target_reads_only_touched_partitions(spark):
     assert sorted(r.k for r in df.collect()) == ["a", "c"]
 
 
+def test_thousands_of_partitions_of_two_levels_are_pruned(spark):
+    name = f"{work_database(spark, 'plan')}.t"
+    catalog.ensure_table(spark, name, schema(("n", LONG), ("day", STRING), ("branch", LONG)), ["day", "branch"])
+    rows = [(1, "d1", 1), (2, "d1", 2), (3, "d2", 1), (4, None, 2), (5, "d2", None), (6, None, None)]
+    catalog.write_partitions(spark.createDataFrame(rows, "n long, day string, branch long"), name)
+    wanted = [("d1", 2), (None, 2), ("d2", None), *((f"other {i}", i) for i in range(3000))]
+    df = spark.table(name).where(catalog.in_partitions(["day", "branch"], wanted))
+    assert sorted(row.n for row in df.collect()) == [2, 4, 5]
+    assert len(df.inputFiles()) == 3
+    assert spark.table(name).where(catalog.in_partitions(["day", "branch"], [])).isEmpty()
+
+
 @pytest.mark.parametrize(
     "name",
     ["latest_apply_deletes", "rank_versions", "state_diff", "sync_progress", "misplaced_tombstones",

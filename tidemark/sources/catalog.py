@@ -107,13 +107,14 @@ def in_partitions_of(
         if any(v[0] is None for v in values):
             cond = cond | cols[0].isNull()
         return cond
-    cond = F.lit(False)
-    for v in values:
-        one = F.lit(True)
-        for c, x in zip(cols, v):
-            one = one & c.eqNullSafe(F.lit(x))
-        cond = cond | one
-    return cond
+    if not values:
+        return F.lit(False)
+    # One flat membership test: Spark looks thousands of partitions up in a set, and fields of
+    # a struct match NULL with NULL.
+    def together(fields: Sequence[Column]) -> Column:
+        return F.struct(*[field.alias(name) for field, name in zip(fields, partitions)])
+
+    return together(cols).isin([together([F.lit(x) for x in v]) for v in values])
 
 
 def partition_scan(spark: SparkSession, name: str, partitions: Sequence[str], values: dict) -> DataFrame:
