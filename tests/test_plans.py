@@ -75,3 +75,12 @@ def test_no_python_per_row(spark, sf, name):
 def test_newest_row_uses_a_partial_aggregate(spark, sf):
     text = plan(JOBS["latest_apply_deletes"](spark, sf))
     assert "partial_max_by" in text
+
+
+@pytest.mark.parametrize("name", ["state_as_of", "latest_apply_deletes"])
+def test_tasks_reading_the_feed_do_not_hold_its_rows(spark, sf, name):
+    steps = plan(JOBS[name](spark, sf)).splitlines()
+    scans = [at for at, step in enumerate(steps) if "FileScan parquet" in step]
+    # The steps above a scan, up to the shuffle that its tasks write.
+    read = [next(steps[above + 1 : at] for above in range(at, -1, -1) if "Exchange" in steps[above]) for at in scans]
+    assert scans and not any("max_by" in step or "HashAggregate(keys=[change_id" in step for own in read for step in own)
