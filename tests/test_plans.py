@@ -77,7 +77,7 @@ def test_newest_row_uses_a_partial_aggregate(spark, sf):
     assert "partial_max_by" in text
 
 
-@pytest.mark.parametrize("name", ["state_as_of", "latest_apply_deletes"])
+@pytest.mark.parametrize("name", ["state_as_of", "latest_apply_deletes", "batch_audit"])
 def test_tasks_reading_the_feed_do_not_hold_its_rows(spark, sf, name):
     steps = plan(JOBS[name](spark, sf)).splitlines()
     scans = [at for at, step in enumerate(steps) if "FileScan parquet" in step]

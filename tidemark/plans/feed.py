@@ -110,8 +110,9 @@ def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch volumes by change type, distinct keys, repeats and late rows."""
     feed = change_feed(spark, data_dir)
     # Copies of a change are identical rows, so grouping by the change's columns
-    # gives one group per change (a hash aggregation with a count per group).
-    per_change = feed.groupBy("change_id", "batch", "op", "seq", "key_1", "key_2").agg(
+    # gives one group per change (a hash aggregation with a count per group).  Few changes
+    # have copies, so they are dealt out first: the task reading a file need not hold them all.
+    per_change = feed.repartition("change_id").groupBy("change_id", "batch", "op", "seq", "key_1", "key_2").agg(
         F.count(F.lit(1)).alias("copies")
     )
     op = F.col("op")
