@@ -84,3 +84,10 @@ def test_tasks_reading_the_feed_do_not_hold_its_rows(spark, sf, name):
     # The steps above a scan, up to the shuffle that its tasks write.
     read = [next(steps[above + 1 : at] for above in range(at, -1, -1) if "Exchange" in steps[above]) for at in scans]
     assert scans and not any("max_by" in step or "HashAggregate(keys=[change_id" in step for own in read for step in own)
+
+
+def test_small_tasks_that_choose_newest_rows_are_not_joined(spark, sf):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks > 1
+    feed = change_feed(spark, sf)
+    assert ch.latest(feed, FEED, per_batch=True).rdd.getNumPartitions() == tasks
