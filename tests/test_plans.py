@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import data_root
 from tidemark.jobs import JOBS
 from tidemark.operators import changes as ch
-from tidemark.operators.merge import sync_changes
+from tidemark.operators.merge import APPLIED, applied_at, merge, sync_changes
 from tidemark.plans import targets
 from tidemark.plans.feed import FEED, change_feed
 from tidemark.session import work_database
@@ -91,3 +91,5 @@ def test_small_tasks_that_choose_newest_rows_are_not_joined(spark, sf):
     assert tasks > 1
     feed = change_feed(spark, sf)
     assert ch.latest(feed, FEED, per_batch=True).rdd.getNumPartitions() == tasks
+    rows = feed.select(*targets.TARGET_COLUMNS[:-1], applied_at("batch").alias(APPLIED))
+    assert merge(rows, None, None, targets.TARGET_KEYS, targets.TARGET_PARTITIONS).rdd.getNumPartitions() == tasks
