@@ -86,10 +86,13 @@ def test_tasks_reading_the_feed_do_not_hold_its_rows(spark, sf, name):
     assert scans and not any("max_by" in step or "HashAggregate(keys=[change_id" in step for own in read for step in own)
 
 
-def test_small_tasks_that_choose_newest_rows_are_not_joined(spark, sf):
+def test_small_tasks_that_choose_newest_rows_are_not_joined(spark):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert tasks > 1
-    feed = change_feed(spark, sf)
+    rows = [(n, f"key{n}", "1", "OPEN", "2024-01-01", "I", n, "2024-01-02") for n in range(50)]
+    feed = spark.createDataFrame(
+        rows, "change_id long, key_1 string, key_2 string, status string, created string, op string, seq long, batch string"
+    )
     assert ch.latest(feed, FEED, per_batch=True).rdd.getNumPartitions() == tasks
-    rows = feed.select(*targets.TARGET_COLUMNS[:-1], applied_at("batch").alias(APPLIED))
-    assert merge(rows, None, None, targets.TARGET_KEYS, targets.TARGET_PARTITIONS).rdd.getNumPartitions() == tasks
+    ups = feed.select("key_1", "key_2", "status", "created", applied_at("batch").alias(APPLIED))
+    assert merge(ups, None, None, targets.TARGET_KEYS, targets.TARGET_PARTITIONS).rdd.getNumPartitions() == tasks
