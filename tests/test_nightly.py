@@ -11,7 +11,7 @@ from tidemark.operators.merge import sync_changes
 from tidemark.plans import batchcommits, jobstate, nightly, reload, targets
 from tidemark.plans.feed import FEED, change_feed
 from tidemark.plans.syncjob import run_sync
-from tidemark.session import work_database
+from tidemark.session import session_conf, work_database
 from tidemark.sources import catalog
 
 
@@ -98,6 +98,17 @@ def test_every_batch_commits_its_own_state(spark, few_partitions, options):
     assert seen == [(batch, state_after(spark, folder, batch, options)) for batch in batches]
 
 
+def test_small_commits_run_in_few_tasks(spark, few_partitions):
+    folder, batches = few_partitions
+    job, tasks = targets.status_sync_job(work_database(spark), targets.APPLY), []
+    with session_conf(spark, "spark.sql.shuffle.partitions", "500"):
+        batchcommits.commit_batches(
+            spark, job, change_feed(spark, folder), None, lambda *_: tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        )
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert tasks == [spark.sparkContext.defaultParallelism] * len(batches)
+
+
 @pytest.mark.parametrize("options", [targets.APPLY, targets.AS_WRITTEN])
 def test_a_commit_stopped_while_it_overwrites_is_put_right(spark, few_partitions, monkeypatch, options):
     folder, batches = few_partitions
