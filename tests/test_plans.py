@@ -96,3 +96,14 @@ def test_small_tasks_that_choose_newest_rows_are_not_joined(spark):
     assert ch.latest(feed, FEED, per_batch=True).rdd.getNumPartitions() == tasks
     ups = feed.select("key_1", "key_2", "status", "created", applied_at("batch").alias(APPLIED))
     assert merge(ups, None, None, targets.TARGET_KEYS, targets.TARGET_PARTITIONS).rdd.getNumPartitions() == tasks
+
+
+def test_small_tasks_that_merge_with_stored_rows_are_not_joined(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = [(f"key{n}", "1", "OPEN", "2024-01-01", f"2024-01-{n % 9 + 2:02}") for n in range(50)]
+    changes = spark.createDataFrame(rows, "key_1 string, key_2 string, status string, created string, batch string")
+    changes = changes.withColumn(APPLIED, applied_at("batch")).drop("batch")
+    stored = changes.drop(APPLIED)
+    for dels, existing in ((None, stored), (changes, None), (changes, stored)):
+        merged = merge(changes, dels, existing, targets.TARGET_KEYS, targets.TARGET_PARTITIONS)
+        assert merged.rdd.getNumPartitions() >= tasks
